@@ -13,6 +13,7 @@ from tickbars.functions.timecols import floor_time, MICROS_PER_SECOND
 from tickbars.operators import bars as B
 from tickbars.operators.frames import decode_ticks
 from tickbars.operators.symbols import company_lookup, watchlist_filter
+from tickbars.plans.decoding import TICKS_SQL
 from tickbars.sources.tables import read_table
 
 INT_MAX = 2_147_483_647
@@ -104,3 +105,70 @@ def last_bar_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
         F.max_by(F.struct(*schemas.BAR_COLUMNS), "trade_time").alias("bar")
     )
     return newest.select("bar.*")
+
+
+# Reference SQL (DuckDB dialect) for the bar jobs, used by tests. Ticks come
+# from the decoding SQL; `ms` is epoch milliseconds of the event time.
+
+_LISTED_TICKS_SQL = f"""
+SELECT k.*, coalesce(d.company, 'Unknown') AS listed_company, epoch_us(k.event_time) // 1000 AS ms,
+  epoch_us(k."timestamp") AS broker_us
+FROM ({TICKS_SQL}) k LEFT JOIN symbol_directory d ON k.symbol = d.symbol
+WHERE k.event_time IS NOT NULL
+"""
+
+
+def _bars_sql(width_ms: int, ticks: str = _LISTED_TICKS_SQL, company: str = "listed_company",
+              order: str = 'ms, partition, "offset", position', time_ms: str = "ms") -> str:
+    return f"""
+SELECT symbol, {company} AS company, make_timestamp(bucket * 1000) AS trade_time,
+  first(price ORDER BY {order}) AS open_price,
+  last(price ORDER BY {order}) AS close_price,
+  max(price) AS high_price, min(price) AS low_price, avg(price) AS avg_price,
+  CAST(sum(volume) AS BIGINT) AS total_volume,
+  CASE WHEN sum(volume) <> 0 THEN sum(price * volume) / CAST(sum(volume) AS DOUBLE) END AS vwap
+FROM (SELECT *, {time_ms} - ((({time_ms}) % {width_ms}) + {width_ms}) % {width_ms} AS bucket
+      FROM (SELECT *, ms - ((ms % 1000) + 1000) % 1000 AS sec_ms FROM ({ticks})))
+GROUP BY symbol, {company}, bucket
+"""
+
+
+BARS_5S_SQL = _bars_sql(5_000)
+BARS_1M_SQL = _bars_sql(60_000)
+BARS_1H_SQL = _bars_sql(3_600_000)
+BARS_1D_SQL = _bars_sql(86_400_000)
+BARS_ARRIVAL_ORDER_SQL = _bars_sql(5_000, order='broker_us, partition, "offset", position')
+BARS_BY_ENVELOPE_COMPANY_SQL = _bars_sql(5_000, company="company")
+BARS_REFERENCE_PRECISION_SQL = _bars_sql(
+    5_000, order='sec_ms, partition, "offset", position', time_ms="sec_ms"
+)
+BAR_VOLUME_INT_CHECK_SQL = f"""
+SELECT symbol, trade_time, total_volume FROM ({BARS_5S_SQL})
+WHERE total_volume > 2147483647 OR total_volume < -2147483648
+"""
+WATCHLIST_BARS_SQL = f"""
+SELECT * FROM ({BARS_5S_SQL}) WHERE symbol IN (SELECT symbol FROM watchlist WHERE symbol IS NOT NULL)
+"""
+BARS_ROLLUP_1M_SQL = """
+SELECT symbol,
+  last(company ORDER BY trade_time) AS company,
+  make_timestamp(bucket * 1000) AS trade_time,
+  first(open_price ORDER BY trade_time) AS open_price,
+  last(close_price ORDER BY trade_time) AS close_price,
+  max(high_price) AS high_price, min(low_price) AS low_price,
+  CAST(sum(total_volume) AS BIGINT) AS total_volume,
+  CASE WHEN count(w) = 1 THEN max(CASE WHEN w THEN vwap END)
+       WHEN sum(CASE WHEN w THEN total_volume END) <> 0
+       THEN sum(CASE WHEN w THEN vwap * total_volume END) / CAST(sum(CASE WHEN w THEN total_volume END) AS DOUBLE)
+  END AS vwap
+FROM (SELECT *, epoch_us(trade_time) // 1000 AS ms,
+        (epoch_us(trade_time) // 1000) - (((epoch_us(trade_time) // 1000) % 60000) + 60000) % 60000 AS bucket,
+        CASE WHEN vwap IS NOT NULL AND total_volume IS NOT NULL AND total_volume <> 0 THEN true END AS w
+      FROM bar_history)
+GROUP BY symbol, bucket
+"""
+LAST_BAR_PER_SYMBOL_SQL = """
+SELECT symbol, company, CAST(trade_time AS TIMESTAMP) AS trade_time, open_price, close_price, high_price,
+  low_price, avg_price, total_volume, vwap
+FROM bar_history QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_time DESC) = 1
+"""
