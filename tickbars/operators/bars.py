@@ -63,16 +63,47 @@ def message_order(ts: Column, msg_id: Column, position: Column) -> Column:
     return pack_order_key([(_event_ms(ts), 15), (msg_id, 19), (position, 4)], "message order")
 
 
+# Prices are summed as DECIMAL(38,10): decimal addition is exact, so the
+# mean and the VWAP do not depend on row order or partitioning (double sums
+# differ in their last bits). A group whose values do not fit falls back to
+# double sums.
+_SUM_TYPE = "decimal(38,10)"
+
+
 def bar_measures(price: Column, volume: Column, order: Column) -> list[Column]:
-    """The seven bar measures over ticks (before the VWAP division)."""
+    """The bar measures over ticks, with exact sums for the mean and the VWAP."""
+    price_dec = price.try_cast(_SUM_TYPE)
+    price_volume_dec = F.try_multiply(price_dec, volume)
     return [
         F.min_by(price, order).alias("open_price"),
         F.max_by(price, order).alias("close_price"),
         F.max(price).alias("high_price"),
         F.min(price).alias("low_price"),
-        F.avg(price).alias("avg_price"),
         F.sum(volume).alias("total_volume"),
-        F.sum(price * volume).alias("_price_volume"),
+        F.count(price).alias("_n_price"),
+        F.count(price_dec).alias("_n_price_dec"),
+        F.try_sum(price_dec).alias("_sum_price_dec"),
+        F.sum(price).alias("_sum_price"),
+        F.count(price * volume).alias("_n_pv"),
+        F.count(price_volume_dec).alias("_n_pv_dec"),
+        F.try_sum(price_volume_dec).alias("_sum_pv_dec"),
+        F.sum(price * volume).alias("_sum_pv"),
+    ]
+
+
+def _exact_or_double(n: Column, n_dec: Column, sum_dec: Column, sum_double: Column) -> Column:
+    exact = (n == n_dec) & sum_dec.isNotNull()
+    return F.when(exact, sum_dec.cast("double")).otherwise(sum_double)
+
+
+def finish_measures() -> list[Column]:
+    """avg_price, total_volume and vwap from the aggregated sums."""
+    sum_price = _exact_or_double(F.col("_n_price"), F.col("_n_price_dec"), F.col("_sum_price_dec"), F.col("_sum_price"))
+    sum_pv = _exact_or_double(F.col("_n_pv"), F.col("_n_pv_dec"), F.col("_sum_pv_dec"), F.col("_sum_pv"))
+    return [
+        F.when(F.col("_n_price") > 0, sum_price / F.col("_n_price")).alias("avg_price"),
+        F.col("total_volume"),
+        vwap(sum_pv, F.col("total_volume")).alias("vwap"),
     ]
 
 
@@ -107,9 +138,7 @@ def aggregate_bars(
         "close_price",
         "high_price",
         "low_price",
-        "avg_price",
-        "total_volume",
-        vwap(F.col("_price_volume"), F.col("total_volume")).alias("vwap"),
+        *finish_measures(),
     )
 
 
