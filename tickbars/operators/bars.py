@@ -32,7 +32,9 @@ def pack_order_key(parts: list[tuple[Column, int]], what: str) -> Column:
     shift = total
     for col, digits in parts:
         shift -= digits
-        in_range = in_range & col.between(0, 10**digits - 1)
+        top = 10**digits - 1
+        # A BIGINT never exceeds 19 digits, so only the sign needs checking there.
+        in_range = in_range & (col.between(0, top) if top < 2**63 else (col >= 0))
         key = key + col.cast(_KEY_TYPE) * F.lit(str(10**shift)).cast(_KEY_TYPE)
     return F.when(in_range, key.cast(_KEY_TYPE)).otherwise(
         F.raise_error(F.lit(f"order key of {what} out of its packed range"))

@@ -57,8 +57,8 @@ def envelope_decode(records: DataFrame) -> DataFrame:
     return parsed.select(
         "partition",
         "offset",
-        F.col(ENVELOPE).getField("type").alias("type"),
-        F.size(F.col(TRADES)).alias("n_trades"),
+        F.when(F.col(KEYS).isNotNull(), F.col(ENVELOPE).getField("type")).alias("type"),
+        F.when(F.col(KEYS).isNotNull(), F.size(F.col(TRADES))).alias("n_trades"),
         fx.is_malformed(F.col(KEYS), F.col(ENVELOPE)).alias("malformed"),
     ).withColumn("n_trades", F.when(F.col("n_trades") >= 0, F.col("n_trades")))
 

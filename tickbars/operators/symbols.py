@@ -98,7 +98,10 @@ def enrich_envelopes(parsed: DataFrame, directory: DataFrame, key: list[str], de
     exploded, joined and regrouped by `key`.
     """
     if fits(directory, MAX_MAP_ROWS):
-        return parsed.withColumn("trades", enrich_trades(F.col("trades"), directory_map(directory), default))
+        with_map = parsed.withColumn("_companies", directory_map(directory))
+        return with_map.withColumn("trades", enrich_trades(F.col("trades"), F.col("_companies"), default)).drop(
+            "_companies"
+        )
     return _enrich_by_join(parsed, key, directory, default)
 
 
