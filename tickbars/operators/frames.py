@@ -51,16 +51,23 @@ def frame_status(records: DataFrame) -> DataFrame:
     return parse_records(records).select("partition", "offset", STATUS, REASON)
 
 
-def envelope_decode(records: DataFrame) -> DataFrame:
+def trade_count() -> Column:
+    """Length of the trade array of a parsed frame; null when there is no array."""
+    n = F.size(F.col(TRADES))
+    return F.when(F.col(KEYS).isNotNull() & (n >= 0), n)
+
+
+def envelope_decode(records: DataFrame, *carry: str) -> DataFrame:
     """Type tag, trade count and a malformed flag per topic record."""
     parsed = parse_records(records)
     return parsed.select(
         "partition",
         "offset",
+        *carry,
         F.when(F.col(KEYS).isNotNull(), F.col(ENVELOPE).getField("type")).alias("type"),
-        F.when(F.col(KEYS).isNotNull(), F.size(F.col(TRADES))).alias("n_trades"),
+        trade_count().alias("n_trades"),
         fx.is_malformed(F.col(KEYS), F.col(ENVELOPE)).alias("malformed"),
-    ).withColumn("n_trades", F.when(F.col("n_trades") >= 0, F.col("n_trades")))
+    )
 
 
 def _elements(parsed: DataFrame, *carry: str, only: Column | None = None) -> DataFrame:
