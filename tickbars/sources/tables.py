@@ -14,9 +14,34 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Record keys of the JSON-bearing tables, used to spread a scan that yields
+# too few tasks for the CPU-heavy parse that follows.
+SPREAD_KEYS = {
+    "topic_records": ("partition", "offset"),
+    "feed_messages": ("msg_id",),
+}
+
+
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """df, hash-partitioned by its record key when the scan gives fewer tasks than cores.
+
+    A large table already scans as many splits as the cluster has cores or
+    more and is left alone (no shuffle); a table stored as a few large row
+    groups is spread so JSON parsing uses every core. Hash partitioning on
+    the record key is deterministic, so a retried task sees the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of one table of a data folder."""
-    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    df = spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    if name in SPREAD_KEYS:
+        return spread(df, SPREAD_KEYS[name])
+    return df
 
 
 def stream_table(
