@@ -110,7 +110,7 @@ def last_bar_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the bar jobs, used by tests. Ticks come
 # from the decoding SQL; `ms` is epoch milliseconds of the event time.
 
-_LISTED_TICKS_SQL = f"""
+LISTED_TICKS_SQL = f"""
 SELECT k.*, coalesce(d.company, 'Unknown') AS listed_company, epoch_us(k.event_time) // 1000 AS ms,
   epoch_us(k."timestamp") AS broker_us
 FROM ({TICKS_SQL}) k LEFT JOIN symbol_directory d ON k.symbol = d.symbol
@@ -118,7 +118,7 @@ WHERE k.event_time IS NOT NULL
 """
 
 
-def _bars_sql(width_ms: int, ticks: str = _LISTED_TICKS_SQL, company: str = "listed_company",
+def bars_sql(width_ms: int, ticks: str = LISTED_TICKS_SQL, company: str = "listed_company",
               order: str = 'ms, partition, "offset", position', time_ms: str = "ms") -> str:
     return f"""
 SELECT symbol, {company} AS company, make_timestamp(bucket * 1000) AS trade_time,
@@ -133,13 +133,13 @@ GROUP BY symbol, {company}, bucket
 """
 
 
-BARS_5S_SQL = _bars_sql(5_000)
-BARS_1M_SQL = _bars_sql(60_000)
-BARS_1H_SQL = _bars_sql(3_600_000)
-BARS_1D_SQL = _bars_sql(86_400_000)
-BARS_ARRIVAL_ORDER_SQL = _bars_sql(5_000, order='broker_us, partition, "offset", position')
-BARS_BY_ENVELOPE_COMPANY_SQL = _bars_sql(5_000, company="company")
-BARS_REFERENCE_PRECISION_SQL = _bars_sql(
+BARS_5S_SQL = bars_sql(5_000)
+BARS_1M_SQL = bars_sql(60_000)
+BARS_1H_SQL = bars_sql(3_600_000)
+BARS_1D_SQL = bars_sql(86_400_000)
+BARS_ARRIVAL_ORDER_SQL = bars_sql(5_000, order='broker_us, partition, "offset", position')
+BARS_BY_ENVELOPE_COMPANY_SQL = bars_sql(5_000, company="company")
+BARS_REFERENCE_PRECISION_SQL = bars_sql(
     5_000, order='sec_ms, partition, "offset", position', time_ms="sec_ms"
 )
 BAR_VOLUME_INT_CHECK_SQL = f"""

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from tickbars.operators import ingest as I
 from tickbars.operators import frames as fr
 from tickbars.operators.bars import aggregate_bars, message_order
-from tickbars.plans.bars import _bars_sql
-from tickbars.plans.decoding import FEED_INGEST_SQL, MESSAGE_FRAMES_SQL, elements_sql
+from tickbars.plans.bars import bars_sql
+from tickbars.plans.decoding import MESSAGE_FRAMES_SQL, elements_sql, enriched_sql
 from tickbars.session import work_path
 from tickbars.sources.tables import read_table
 
@@ -54,11 +54,13 @@ def ingest_round_trip(spark: SparkSession, folder: str, out: str | None = None)
 
 # Reference SQL (DuckDB dialect) for the ingest jobs, used by tests.
 
-_MESSAGE_TICKS_SQL = f"""
+FEED_INGEST_SQL = enriched_sql(MESSAGE_FRAMES_SQL, "msg_id", "x.msg_id = f.msg_id")
+
+MESSAGE_TICKS_SQL = f"""
 SELECT x.msg_id, x.position, x.s AS symbol, coalesce(d.company, 'Unknown') AS listed_company,
   x.p AS price, x.v AS volume, x.t AS ms
 FROM ({elements_sql(MESSAGE_FRAMES_SQL, "msg_id")}) x LEFT JOIN symbol_directory d ON x.s = d.symbol
 WHERE x.status = 'data' AND x.t BETWEEN -62135596800000 AND 253402300799999
 """
 
-INGEST_ROUND_TRIP_SQL = _bars_sql(5_000, ticks=_MESSAGE_TICKS_SQL, order="ms, msg_id, position")
+INGEST_ROUND_TRIP_SQL = bars_sql(5_000, ticks=MESSAGE_TICKS_SQL, order="ms, msg_id, position")

@@ -20,7 +20,7 @@ from tickbars.operators.bars import aggregate_bars
 from tickbars.operators.frames import decode_ticks
 from tickbars.operators.joins import small_side
 from tickbars.operators.symbols import company_lookup
-from tickbars.plans.bars import _bars_sql
+from tickbars.plans.bars import bars_sql
 from tickbars.plans.decoding import TICKS_SQL
 from tickbars.sources.tables import read_table
 
@@ -100,7 +100,7 @@ SELECT partition, "offset", position, symbol, event_time, make_timestamp(batch)
 FROM ({_LIVE_TICKS_SQL}) WHERE end_us <= wm
 """
 
-STREAM_LIVE_REPLAY_SQL = "SELECT * FROM (" + _bars_sql(5_000, ticks=f"""
+STREAM_LIVE_REPLAY_SQL = "SELECT * FROM (" + bars_sql(5_000, ticks=f"""
 SELECT k.*, coalesce(d.company, 'Unknown') AS listed_company, eus // 1000 AS ms, bus AS broker_us
 FROM ({_LIVE_TICKS_SQL}) k LEFT JOIN symbol_directory d ON k.symbol = d.symbol WHERE end_us > wm
 """) + f""") WHERE epoch_us(trade_time) + 5000000 <= (SELECT max(final_wm) FROM ({_LIVE_TICKS_SQL}))"""

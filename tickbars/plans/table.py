@@ -17,7 +17,7 @@ from tickbars.functions.timecols import utc_date
 from tickbars.operators import frames as fr
 from tickbars.operators.bars import aggregate_bars
 from tickbars.operators.symbols import company_lookup
-from tickbars.plans.bars import BARS_5S_SQL, _bars_sql, _LISTED_TICKS_SQL
+from tickbars.plans.bars import BARS_5S_SQL, bars_sql, LISTED_TICKS_SQL
 from tickbars.session import work_path
 from tickbars.sources.bar_table import BarTable
 from tickbars.sources.tables import read_table
@@ -191,35 +191,35 @@ def replay_from_time(
 
 # Reference SQL (DuckDB dialect) for the table jobs, used by tests.
 
-_STORED_SQL = """SELECT symbol, company, CAST(trade_time AS TIMESTAMP) AS trade_time, open_price, close_price,
+STORED_SQL = """SELECT symbol, company, CAST(trade_time AS TIMESTAMP) AS trade_time, open_price, close_price,
   high_price, low_price, avg_price, total_volume, vwap FROM bar_history"""
 
 
-def _merged_sql(computed: str) -> str:
+def merged_sql(computed: str) -> str:
     return f"""
-WITH c AS ({computed}), h AS ({_STORED_SQL})
+WITH c AS ({computed}), h AS ({STORED_SQL})
 SELECT * FROM c
 UNION ALL
 SELECT h.* FROM h WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.symbol = h.symbol AND c.trade_time = h.trade_time)
 """
 
 
-BAR_TABLE_LOAD_SQL = f"SELECT *, CAST(trade_time AS DATE) AS trade_date FROM ({_STORED_SQL})"
+BAR_TABLE_LOAD_SQL = f"SELECT *, CAST(trade_time AS DATE) AS trade_date FROM ({STORED_SQL})"
 
-TRADES_TO_BARS_SQL = _merged_sql(BARS_5S_SQL)
+TRADES_TO_BARS_SQL = merged_sql(BARS_5S_SQL)
 
 BARS_BACKFILL_BY_DAY_SQL = TRADES_TO_BARS_SQL
 
-BAR_UPSERT_CORRECTIONS_SQL = _merged_sql("""
+BAR_UPSERT_CORRECTIONS_SQL = merged_sql("""
 SELECT symbol, company, CAST(trade_time AS TIMESTAMP) AS trade_time, open_price, close_price, high_price,
   low_price, avg_price, total_volume, vwap
 FROM (SELECT DISTINCT * FROM bar_corrections)
 QUALIFY row_number() OVER (PARTITION BY symbol, trade_time ORDER BY batch_id DESC) = 1
 """)
 
-REPLAY_FROM_TIME_SQL = _merged_sql(
+REPLAY_FROM_TIME_SQL = merged_sql(
     "SELECT * FROM ("
-    + _bars_sql(5_000, ticks=_LISTED_TICKS_SQL.replace(
+    + bars_sql(5_000, ticks=LISTED_TICKS_SQL.replace(
         "FROM topic_records", "FROM topic_records WHERE \"timestamp\" >= TIMESTAMPTZ '2029-10-01 16:00:00+00'"))
     + ") WHERE trade_time >= TIMESTAMP '2029-10-01 16:00:00'"
 )
@@ -227,5 +227,5 @@ REPLAY_FROM_TIME_SQL = _merged_sql(
 TICK_LANDING_TABLE_SQL = f"""
 SELECT partition, "offset", position, symbol, listed_company AS company, event_time, price, volume,
   CAST(event_time AS DATE) AS event_date
-FROM ({_LISTED_TICKS_SQL.replace("WHERE k.event_time IS NOT NULL", "")})
+FROM ({LISTED_TICKS_SQL.replace("WHERE k.event_time IS NOT NULL", "")})
 """
