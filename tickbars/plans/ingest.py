@@ -24,8 +24,8 @@ def publish(spark: SparkSession, folder: str, out: str) -> dict:
     ingested = I.ingest(read_table(spark, folder, "feed_messages"), read_table(spark, folder, "symbol_directory"))
     ingested = ingested.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        I.topic_records(I.envelopes(ingested)).write.mode("overwrite").parquet(f"{out}/topic")
-        I.rejects(ingested).write.mode("overwrite").parquet(f"{out}/quarantine")
+        I.topic_records(I.envelopes(ingested)).write.mode("errorifexists").parquet(f"{out}/topic")
+        I.rejects(ingested).write.mode("errorifexists").parquet(f"{out}/quarantine")
         counts = {r[fr.STATUS]: r["n"] for r in ingested.groupBy(fr.STATUS).agg(F.count(F.lit(1)).alias("n")).collect()}
     finally:
         ingested.unpersist()

@@ -58,18 +58,24 @@ def with_watermarks(ticks: DataFrame, trigger: str = TRIGGER, delay: str = DELAY
 
 
 def live_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Timed ticks with their live batch, watermark and late flag.
+
+    The decoded ticks feed both the per-batch maxima and the join back, so
+    they are checkpointed once to the shared checkpoint folder: the topic is
+    parsed once and the lineage is cut.
+    """
     ticks = decode_ticks(read_table(spark, folder, "topic_records"), "timestamp").where(
         F.col("event_time").isNotNull()
     )
-    return with_watermarks(ticks)
+    return with_watermarks(ticks.checkpoint(eager=True))
 
 
 def stream_live_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The bars the live 5-second-trigger stream emitted: late ticks dropped, open windows withheld."""
-    ticks = live_ticks(spark, folder).where(~F.col("late"))
-    listed = company_lookup(ticks, read_table(spark, folder, "symbol_directory"))
-    bars = aggregate_bars(listed.select(*listed.columns), WIDTH)
-    final = live_ticks(spark, folder).agg(F.max("_final_wm")).scalar()
+    live = live_ticks(spark, folder)
+    listed = company_lookup(live.where(~F.col("late")), read_table(spark, folder, "symbol_directory"))
+    bars = aggregate_bars(listed, WIDTH)
+    final = live.agg(F.max("_final_wm")).scalar()
     return bars.where(F.col("trade_time") + F.expr(f"INTERVAL {WIDTH}") <= final)
 
 

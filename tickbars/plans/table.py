@@ -67,7 +67,7 @@ def trades_to_bars(spark: SparkSession, folder: str, path: str | None = None) ->
     table.load(read_table(spark, folder, "bar_history"))
     parsed = split_topic(read_table(spark, folder, "topic_records")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        quarantine(parsed).write.mode("overwrite").parquet(f"{root}/quarantine")
+        quarantine(parsed).write.mode("errorifexists").parquet(f"{root}/quarantine")
         bars = aggregate_bars(ticks_from(parsed, read_table(spark, folder, "symbol_directory")))
         table.merge(bars, check_keys=False)
     finally:
@@ -118,7 +118,7 @@ def tick_landing_table(spark: SparkSession, folder: str, path: str | None = None
 def land_ticks(spark: SparkSession, folder: str, root: str) -> None:
     parsed = split_topic(read_table(spark, folder, "topic_records")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        quarantine(parsed).write.mode("overwrite").parquet(f"{root}/quarantine")
+        quarantine(parsed).write.mode("errorifexists").parquet(f"{root}/quarantine")
         ticks = ticks_from(parsed, read_table(spark, folder, "symbol_directory"))
         landed = ticks.withColumn("event_date", utc_date(F.col("event_time")))
         (
