@@ -138,3 +138,10 @@ def test_company_lookup_never_drops_or_repeats(spark, frames_folder):
     looked = PD.company_lookup(spark, frames_folder)
     assert looked.count() == ticks
     assert looked.where(F.col("company") == "Unknown").count() == 1
+
+
+def test_processing_time_is_opt_in(spark, frames_folder):
+    ticks = PD.decode_ticks(spark, frames_folder)
+    assert "processing_time" not in ticks.columns
+    stamped = fr.with_processing_time(ticks)
+    assert stamped.where(F.col("processing_time").isNull()).count() == 0

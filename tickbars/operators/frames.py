@@ -163,3 +163,8 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     """Vendor messages ingest cannot forward, unchanged, with the reason."""
     parsed = parse_messages(messages).where(F.col(STATUS) == F.lit(fx.REJECTED))
     return parsed.select("msg_id", "recv_time", "message", REASON)
+
+
+def with_processing_time(df: DataFrame, name: str = "processing_time") -> DataFrame:
+    """df with the time each micro-batch (or batch query) processed it, as an opt-in column."""
+    return df.withColumn(name, F.current_timestamp())
