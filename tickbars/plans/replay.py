@@ -22,6 +22,7 @@ from tickbars.operators.joins import small_side
 from tickbars.operators.symbols import company_lookup
 from tickbars.plans.bars import bars_sql
 from tickbars.plans.decoding import TICKS_SQL
+from tickbars.session import shared_root
 from tickbars.sources.tables import read_table
 
 TRIGGER = "5 seconds"
@@ -67,6 +68,7 @@ def live_ticks(spark: SparkSession, folder: str) -> DataFrame:
     ticks = decode_ticks(read_table(spark, folder, "topic_records"), "timestamp").where(
         F.col("event_time").isNotNull()
     )
+    shared_root(spark)
     return with_watermarks(ticks.checkpoint(eager=True))
 
 

@@ -13,11 +13,14 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a new local folder only when unset."""
+    """The session's shared checkpoint folder, set to a new local folder only when unset.
+
+    After this call `DataFrame.checkpoint()` writes under the returned folder.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="tickbars-")
+        root = sc.getConf().get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="tickbars-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
     return root.rstrip("/")
