@@ -22,18 +22,22 @@ SPREAD_KEYS = {
 }
 
 
-def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """df, hash-partitioned by its record key when the scan gives fewer tasks than cores.
+def _too_few_splits(scan: DataFrame) -> bool:
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(df: DataFrame, keys: tuple[str, ...], scan: DataFrame | None = None) -> DataFrame:
+    """df, hash-partitioned by its record key when its scan gives fewer tasks than cores.
 
     A large table already scans as many splits as the cluster has cores or
     more and is left alone (no shuffle); a table stored as a few large row
     groups is spread so JSON parsing uses every core. Hash partitioning on
     the record key is deterministic, so a retried task sees the same rows.
+    `scan` is a batch read of the same files, for judging a stream over them.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if not _too_few_splits(scan if scan is not None else df):
         return df
-    return df.repartition(cores, *keys)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,4 +65,8 @@ def stream_table(
     )
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    if name in SPREAD_KEYS:
+        batch = spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+        return spread(stream, SPREAD_KEYS[name], scan=batch)
+    return stream
