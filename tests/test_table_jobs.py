@@ -51,3 +51,21 @@ def test_conflicting_correction_batch_fails_and_leaves_table(spark, scratch):
     with pytest.raises(Exception):
         table.merge(P.apply_corrections(bad), check_keys=False)
     assert rows_of_spark(table.bars()) == before
+
+
+def test_backfill_resumes_after_a_stop(spark, odd, scratch):
+    from tickbars.operators.bars import aggregate_bars
+    from tickbars.sources.bar_table import BarTable
+
+    path = f"{scratch}/backfill-resume"
+    whole = sorted(rows_of_spark(P.bars_backfill_by_day(spark, odd, path=f"{scratch}/backfill-whole")), key=repr)
+    # A first run that stopped after its first day: land, merge one day, log it.
+    table = BarTable(spark, f"{path}/bars")
+    table.load(spark.read.parquet(f"{odd}/bar_history.parquet"))
+    P.land_ticks(spark, odd, path)
+    landed = spark.read.parquet(f"{path}/ticks")
+    first = sorted(r[0] for r in landed.select("event_date").where("event_date IS NOT NULL").distinct().collect())[0]
+    table.merge(aggregate_bars(landed.where(landed.event_date == first)), check_keys=False)
+    spark.createDataFrame([(first,)], "day DATE").write.parquet(f"{path}/merged-days")
+    resumed = sorted(rows_of_spark(P.bars_backfill_by_day(spark, odd, path=path)), key=repr)
+    assert resumed == whole

@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tickbars import schemas
 from tickbars.functions import frames as fx
@@ -136,35 +137,41 @@ def bars_backfill_by_day(spark: SparkSession, folder: str, path: str | None = No
     """Rebuild the bar table from the topic one UTC day at a time.
 
     Ticks are landed once, partitioned by event date; each round reads one
-    date's partition, aggregates its bars and merges them. A marker per
-    merged day lets a stopped backfill resume at the first day not merged.
-    Days align with windows, so rounds touch disjoint keys and the end state
-    equals a one-shot rebuild.
+    date's partition, aggregates its bars and merges them, then appends the
+    day to a progress log. A stopped backfill resumes at the first day not
+    in the log. Days align with windows, so rounds touch disjoint keys and
+    the end state equals a one-shot rebuild.
     """
     root = path or work_path(spark, "backfill")
     table = BarTable(spark, f"{root}/bars")
-    done_dir = f"{root}/merged-days"
+    progress = f"{root}/merged-days"
     if not table.exists():
         table.load(read_table(spark, folder, "bar_history"))
-    if not _exists(spark, f"{root}/ticks/_SUCCESS"):
+    landed = _read_or_none(spark, f"{root}/ticks")
+    if landed is None:
         land_ticks(spark, folder, root)
-    landed = spark.read.parquet(f"{root}/ticks")
-    # One row per UTC day: the calendar bounds this list.
+        landed = spark.read.parquet(f"{root}/ticks")
+    log = _read_or_none(spark, progress)
+    done = set() if log is None else {r[0] for r in log.collect()}
+    # One row per UTC day: the calendar bounds these lists.
     days = sorted(r[0] for r in landed.select("event_date").where(F.col("event_date").isNotNull()).distinct().collect())
     for day in days:
-        marker = f"{done_dir}/{day.isoformat()}"
-        if _exists(spark, f"{marker}/_SUCCESS"):
+        if day in done:
             continue
         day_ticks = landed.where(F.col("event_date") == F.lit(day))
         table.merge(aggregate_bars(day_ticks), check_keys=False)
-        spark.createDataFrame([(day,)], "day DATE").write.mode("overwrite").parquet(marker)
+        spark.createDataFrame([(day,)], "day DATE").write.mode("append").parquet(progress)
     return table.bars()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at path, or None when nothing was committed there."""
+    try:
+        df = spark.read.parquet(path)
+        df.limit(0).collect()
+        return df
+    except AnalysisException:
+        return None
 
 
 def replay_from_time(
