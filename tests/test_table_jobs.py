@@ -34,7 +34,6 @@ def test_merge_twice_changes_nothing(spark, sf01, scratch):
 
 
 def test_conflicting_correction_batch_fails_and_leaves_table(spark, scratch):
-    from pyspark.sql import functions as F
 
     path = f"{scratch}/conflict"
     table = BarTable(spark, path)
