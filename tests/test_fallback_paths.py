@@ -1,6 +1,5 @@
 """The paths taken beyond size bounds give the same rows as the broadcast paths."""
 
-
 from tests.compare import assert_same_rows, rows_of_spark
 from tickbars.operators import joins, symbols
 from tickbars.plans import decoding as PD

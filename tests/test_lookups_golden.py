@@ -98,3 +98,29 @@ def test_table_prunes_dates(spark, bars, tmp_path):
     assert {r.trade_time for r in picked.collect()} == {TIMES["c"], TIMES["d"]}
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(trade_date" in plan
+
+
+def _files(root):
+    import os
+
+    return {os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs if f.endswith(".parquet")}
+
+
+def test_merge_of_new_keys_appends_without_rewriting(spark, bars, tmp_path):
+    table = BarTable(spark, str(tmp_path / "bars"))
+    table.load(bars)
+    before = _files(str(tmp_path / "bars"))
+    fresh = spark.createDataFrame([_bar("AAPL", dt.datetime(2024, 3, 15, 10, 30, 5))], BAR_DDL)
+    table.merge(fresh)
+    assert before <= _files(str(tmp_path / "bars"))
+    assert table.bars().count() == 7
+
+
+def test_merge_of_a_stored_key_rewrites_its_date(spark, bars, tmp_path):
+    table = BarTable(spark, str(tmp_path / "bars"))
+    table.load(bars)
+    before = _files(str(tmp_path / "bars" / "trade_date=2024-03-15"))
+    table.merge(spark.createDataFrame([_bar("AAPL", TIMES["d"], price=5.0)], BAR_DDL))
+    after = _files(str(tmp_path / "bars" / "trade_date=2024-03-15"))
+    assert not (before & after)
+    assert table.bars().count() == 6

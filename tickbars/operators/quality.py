@@ -87,9 +87,11 @@ def company_mismatch(ticks: DataFrame, directory: DataFrame) -> DataFrame:
     joined = ticks.join(names, "symbol").where(
         F.col("company").isNull() | (F.col("company") != F.col("directory_company"))
     )
-    return joined.groupBy("symbol", F.col("company").alias("carried_company")).agg(
-        F.first("directory_company").alias("directory_company"), F.count(F.lit(1)).alias("ticks")
-    ).select("symbol", "carried_company", "directory_company", "ticks")
+    # The directory company follows from the symbol, so grouping on it too
+    # keeps the aggregation a hash aggregation of one count.
+    return joined.groupBy("symbol", F.col("company").alias("carried_company"), "directory_company").agg(
+        F.count(F.lit(1)).alias("ticks")
+    )
 
 
 def bar_sanity(bars: DataFrame) -> DataFrame:
