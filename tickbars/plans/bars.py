@@ -12,6 +12,7 @@ from tickbars import schemas
 from tickbars.functions.timecols import floor_time, MICROS_PER_SECOND
 from tickbars.operators import bars as B
 from tickbars.operators.frames import decode_ticks
+from tickbars.operators.joins import small_side
 from tickbars.operators.symbols import company_lookup, watchlist_filter
 from tickbars.plans.decoding import TICKS_SQL
 from tickbars.sources.tables import read_table
@@ -99,12 +100,15 @@ def bars_rollup_1m(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def last_bar_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest stored bar of every symbol."""
+    """The newest stored bar of every symbol.
+
+    A hash aggregation finds each symbol's newest time; a semi-join with that
+    (size-checked, broadcast) per-symbol table picks the bars, so the stored
+    bars are neither shuffled nor sorted.
+    """
     stored = read_table(spark, folder, "bar_history")
-    newest = stored.groupBy("symbol").agg(
-        F.max_by(F.struct(*schemas.BAR_COLUMNS), "trade_time").alias("bar")
-    )
-    return newest.select("bar.*")
+    newest = stored.groupBy("symbol").agg(F.max("trade_time").alias("trade_time"))
+    return stored.join(small_side(newest), schemas.BAR_KEY, "left_semi").select(*schemas.BAR_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect) for the bar jobs, used by tests. Ticks come
