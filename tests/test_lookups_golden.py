@@ -124,3 +124,38 @@ def test_merge_of_a_stored_key_rewrites_its_date(spark, bars, tmp_path):
     after = _files(str(tmp_path / "bars" / "trade_date=2024-03-15"))
     assert not (before & after)
     assert table.bars().count() == 6
+
+
+REQUEST_DDL = (
+    "request_id BIGINT, received_at TIMESTAMP, route STRING, symbol STRING, limit_arg STRING, "
+    "start_date STRING, end_date STRING"
+)
+
+
+def test_batch_lookups_on_edge_requests(spark, bars):
+    now = dt.datetime(2024, 3, 20)
+    requests = spark.createDataFrame(
+        [
+            (1, now, "by_date", "AAPL", None, "2024-03-15", "2024-03-15"),
+            (2, now, "by_date", "AAPL", None, "2024-03-16", "2024-03-15"),
+            (3, now, "by_date", "AAPL", None, "2024-03-01", "2024-03-15"),
+            (4, now, "by_symbol", "AAPL", "0", None, None),
+            (5, now, "by_symbol", "AAPL", "99", None, None),
+            (6, now, "by_symbol", "AAPL", None, None, None),
+            (7, now, "by_symbol", "aapl", "3", None, None),
+            (8, now, "by_symbol", "META", "2", None, None),
+        ],
+        REQUEST_DDL,
+    )
+    back = {v: k for k, v in TIMES.items()}
+    ranges = {}
+    for r in L.batch_bars_between(requests, bars).collect():
+        ranges.setdefault(r.request_id, set()).add(back[r.trade_time])
+    assert ranges == {1: {"c"}, 3: {"b", "c"}}
+    latest = {}
+    for r in L.batch_latest_bars(requests, bars).collect():
+        latest.setdefault(r.request_id, []).append((r.rank, back[r.trade_time]))
+    assert sorted(latest[5]) == [(1, "e"), (2, "d"), (3, "c"), (4, "b"), (5, "a")]
+    assert sorted(latest[6]) == sorted(latest[5])
+    assert sorted(latest[8]) == [(1, "d")]
+    assert 4 not in latest and 7 not in latest

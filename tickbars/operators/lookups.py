@@ -185,10 +185,13 @@ def batch_latest_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
 def batch_bars_between(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Answer all valid by-date requests: (request_id, bar) for bars in each request's range.
 
-    Each request expands to the UTC days of its range that the symbol has
-    bars on (clipped to the symbol's first and last day), and an equi-join
-    on (symbol, day) fetches those days' bars; only the end day is filtered
-    further (its midnight bar alone belongs to the range).
+    A range from start_day 00:00 to end_day 00:00 holds the whole days
+    start_day .. end_day - 1 and, of end_day, only a bar at midnight. Each
+    request expands to its whole days that the symbol has bars on (clipped
+    to the symbol's first and last day) and an equi-join on (symbol, day)
+    fetches them; the midnight bar comes from an equi-join on
+    (symbol, trade_time). Every joined pair is an answer row, so the work
+    follows the answer size even when most requests ask about one symbol.
     """
     checked = validate_requests(requests)
     wanted = checked.where(
@@ -199,14 +202,17 @@ def batch_bars_between(requests: DataFrame, bars: DataFrame) -> DataFrame:
     clipped = wanted.join(small_side(span), "symbol").select(
         "request_id",
         "symbol",
-        "end_day",
         F.greatest("start_day", "_first").alias("_from"),
-        F.least("end_day", "_last").alias("_to"),
+        F.least(F.date_sub("end_day", 1), "_last").alias("_to"),
     )
     days = clipped.where(F.col("_from") <= F.col("_to")).select(
-        "request_id", "symbol", "end_day", F.explode(F.sequence("_from", "_to")).alias("_day")
+        "request_id", "symbol", F.explode(F.sequence("_from", "_to")).alias("_day")
     )
-    joined = days.join(dated, ["symbol", "_day"]).where(
-        F.col("trade_time") <= utc_midnight(F.col("end_day"))
+    whole_days = days.join(dated, ["symbol", "_day"]).select("request_id", *schemas.BAR_COLUMNS)
+    midnights = wanted.where(F.col("start_day") <= F.col("end_day")).select(
+        "request_id", "symbol", utc_midnight(F.col("end_day")).alias("trade_time")
     )
-    return joined.select("request_id", *schemas.BAR_COLUMNS)
+    end_bars = midnights.join(dated.drop("_day"), ["symbol", "trade_time"]).select(
+        "request_id", *schemas.BAR_COLUMNS
+    )
+    return whole_days.unionByName(end_bars)

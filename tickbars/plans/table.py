@@ -122,8 +122,10 @@ def land_ticks(spark: SparkSession, folder: str, root: str) -> None:
         quarantine(parsed).write.mode("errorifexists").parquet(f"{root}/quarantine")
         ticks = ticks_from(parsed, read_table(spark, folder, "symbol_directory"))
         landed = ticks.withColumn("event_date", utc_date(F.col("event_time")))
+        # Hashing on the record key spreads a hot symbol's day over all
+        # tasks; each task writes a file per date it holds, sorted for reads.
         (
-            landed.repartition("event_date", "symbol")
+            landed.repartition("partition", "offset")
             .sortWithinPartitions("event_date", "symbol", "event_time")
             .write.mode("overwrite")
             .partitionBy("event_date")
