@@ -47,6 +47,17 @@ def top_level_keys(text: Column) -> Column:
     return F.json_object_keys(text)
 
 
+def frame_keys(text: Column, envelope: Column) -> Column:
+    """What the frame rules need of the top-level keys: null for no JSON object, else the keys.
+
+    When the typed parse read a `data` array with no field out of place, the
+    text is already known to be an object holding `data`, and ['data']
+    stands in for the key list; only the other frames are tokenized again.
+    """
+    proven = envelope.getField("data").isNotNull() & envelope.getField(schemas.CORRUPT_FIELD).isNull()
+    return F.when(proven, F.array(F.lit("data"))).otherwise(top_level_keys(text))
+
+
 def parse_envelope(text: Column) -> Column:
     """Envelope struct (type, data, corrupt-record text) under the fixed schema."""
     return F.from_json(text, schemas.ENVELOPE_WITH_CORRUPT, _JSON_OPTIONS)

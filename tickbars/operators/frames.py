@@ -26,9 +26,8 @@ def parse_frames(df: DataFrame, text: Column) -> DataFrame:
     a vendor message). The JSON is parsed once; all derived columns read the
     parsed struct.
     """
-    parsed = df.withColumn("_text", text).withColumn(KEYS, fx.top_level_keys(F.col("_text"))).withColumn(
-        ENVELOPE, fx.parse_envelope(F.col("_text"))
-    )
+    parsed = df.withColumn("_text", text).withColumn(ENVELOPE, fx.parse_envelope(F.col("_text")))
+    parsed = parsed.withColumn(KEYS, fx.frame_keys(F.col("_text"), F.col(ENVELOPE)))
     with_trades = parsed.withColumn(
         TRADES, fx.envelope_trades(F.col("_text"), F.col(KEYS), F.col(ENVELOPE))
     )
