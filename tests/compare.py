@@ -21,7 +21,7 @@ def duck(folder: str):
     import duckdb
 
     con = duckdb.connect()
-    con.sql("SET TimeZone='UTC'")
+    con.sql(f"SET TimeZone='{os.environ.get("ORACLE_TZ", "UTC")}'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):

@@ -172,7 +172,7 @@ FROM (SELECT *, epoch_us(trade_time) // 1000 AS ms,
 GROUP BY symbol, bucket
 """
 LAST_BAR_PER_SYMBOL_SQL = """
-SELECT symbol, company, CAST(trade_time AS TIMESTAMP) AS trade_time, open_price, close_price, high_price,
+SELECT symbol, company, timezone('UTC', trade_time) AS trade_time, open_price, close_price, high_price,
   low_price, avg_price, total_volume, vwap
 FROM bar_history QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_time DESC) = 1
 """

@@ -56,7 +56,7 @@ def batch_bars_between(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for the lookup jobs, used by tests.
 
-_BAR_COLS_SQL = """symbol, company, CAST(trade_time AS TIMESTAMP) AS trade_time, open_price, close_price,
+_BAR_COLS_SQL = """symbol, company, timezone('UTC', trade_time) AS trade_time, open_price, close_price,
   high_price, low_price, avg_price, total_volume, vwap"""
 
 LATEST_BARS_SQL = f"""
@@ -101,7 +101,7 @@ WITH v AS ({REQUEST_VALIDATION_SQL}),
 r AS (SELECT v.request_id, q.symbol, v.limit_n FROM v JOIN bar_requests q USING (request_id)
       WHERE v.status = 'valid' AND v.route = 'by_symbol'),
 b AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_time DESC) AS rank FROM bar_history)
-SELECT r.request_id, CAST(b.rank AS INTEGER) AS rank, b.symbol, b.company, CAST(b.trade_time AS TIMESTAMP) AS trade_time,
+SELECT r.request_id, CAST(b.rank AS INTEGER) AS rank, b.symbol, b.company, timezone('UTC', b.trade_time) AS trade_time,
   b.open_price, b.close_price, b.high_price, b.low_price, b.avg_price, b.total_volume, b.vwap
 FROM r JOIN b ON r.symbol = b.symbol AND b.rank <= r.limit_n
 """
@@ -110,8 +110,8 @@ BATCH_BARS_BETWEEN_SQL = f"""
 WITH v AS ({REQUEST_VALIDATION_SQL}),
 r AS (SELECT v.request_id, q.symbol, v.start_day, v.end_day FROM v JOIN bar_requests q USING (request_id)
       WHERE v.status = 'valid' AND v.route = 'by_date')
-SELECT r.request_id, b.symbol, b.company, CAST(b.trade_time AS TIMESTAMP) AS trade_time,
+SELECT r.request_id, b.symbol, b.company, timezone('UTC', b.trade_time) AS trade_time,
   b.open_price, b.close_price, b.high_price, b.low_price, b.avg_price, b.total_volume, b.vwap
 FROM r JOIN bar_history b ON r.symbol = b.symbol
- AND CAST(b.trade_time AS TIMESTAMP) BETWEEN CAST(r.start_day AS TIMESTAMP) AND CAST(r.end_day AS TIMESTAMP)
+ AND timezone('UTC', b.trade_time) BETWEEN CAST(r.start_day AS TIMESTAMP) AND CAST(r.end_day AS TIMESTAMP)
 """

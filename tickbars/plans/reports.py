@@ -117,7 +117,7 @@ WHERE k.company IS NULL OR k.company <> d.company GROUP BY ALL
 
 BAR_SANITY_CHECK_SQL = """
 SELECT * FROM (
-  SELECT symbol, CAST(trade_time AS TIMESTAMP) AS trade_time,
+  SELECT symbol, timezone('UTC', trade_time) AS trade_time,
     coalesce(low_price > high_price, false) AS low_above_high,
     coalesce(open_price < low_price OR open_price > high_price, false) AS open_outside,
     coalesce(close_price < low_price OR close_price > high_price, false) AS close_outside,
@@ -134,7 +134,7 @@ WHERE low_above_high OR open_outside OR close_outside OR avg_outside OR vwap_out
 TOPIC_OFFSET_SUMMARY_SQL = """
 SELECT partition, count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
   max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
-  CAST(min("timestamp") AS TIMESTAMP) AS first_time, CAST(max("timestamp") AS TIMESTAMP) AS last_time,
+  timezone('UTC', min("timestamp")) AS first_time, timezone('UTC', max("timestamp")) AS last_time,
   count(*) FILTER (WHERE value IS NULL) AS null_values
 FROM topic_records GROUP BY partition
 """
@@ -163,7 +163,7 @@ WHERE rank <= 10
 """
 
 BAR_RECONCILIATION_SQL = f"""
-WITH c AS ({BARS_5S_SQL}), s AS (SELECT *, CAST(trade_time AS TIMESTAMP) AS tt FROM bar_history),
+WITH c AS ({BARS_5S_SQL}), s AS (SELECT *, timezone('UTC', trade_time) AS tt FROM bar_history),
 j AS (
   SELECT s.symbol, c.trade_time, s.total_volume AS stored_volume, c.total_volume AS computed_volume,
     s.close_price AS stored_close, c.close_price AS computed_close,

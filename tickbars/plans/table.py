@@ -200,7 +200,7 @@ def replay_from_time(
 
 # Reference SQL (DuckDB dialect) for the table jobs, used by tests.
 
-STORED_SQL = """SELECT symbol, company, CAST(trade_time AS TIMESTAMP) AS trade_time, open_price, close_price,
+STORED_SQL = """SELECT symbol, company, timezone('UTC', trade_time) AS trade_time, open_price, close_price,
   high_price, low_price, avg_price, total_volume, vwap FROM bar_history"""
 
 
@@ -220,7 +220,7 @@ TRADES_TO_BARS_SQL = merged_sql(BARS_5S_SQL)
 BARS_BACKFILL_BY_DAY_SQL = TRADES_TO_BARS_SQL
 
 BAR_UPSERT_CORRECTIONS_SQL = merged_sql("""
-SELECT symbol, company, CAST(trade_time AS TIMESTAMP) AS trade_time, open_price, close_price, high_price,
+SELECT symbol, company, timezone('UTC', trade_time) AS trade_time, open_price, close_price, high_price,
   low_price, avg_price, total_volume, vwap
 FROM (SELECT DISTINCT * FROM bar_corrections)
 QUALIFY row_number() OVER (PARTITION BY symbol, trade_time ORDER BY batch_id DESC) = 1
