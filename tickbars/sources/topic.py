@@ -19,12 +19,15 @@ def kafka_options(
     starting_offsets: str = "earliest",
     fail_on_data_loss: bool = False,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Reader options for the trade topic.
 
     Reads from the earliest retained offset and keeps running when retention
     has removed offsets it expected (`failOnDataLoss=false`). The rate cap
     bounds the first micro-batch, which otherwise takes the whole backlog.
+    `min_partitions` splits large offset ranges over more tasks, so JSON
+    parsing of a topic with few partitions still uses every core.
     """
     options = {
         "kafka.bootstrap.servers": servers,
@@ -34,6 +37,8 @@ def kafka_options(
     }
     if max_offsets_per_trigger is not None:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions is not None:
+        options["minPartitions"] = str(min_partitions)
     return options
 
 
