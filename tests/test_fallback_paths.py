@@ -26,3 +26,13 @@ def test_small_side_checks_the_count(spark):
     plan_large = joins.small_side(df, 9)._jdf.queryExecution().logical().toString()
     assert "broadcast" in plan_small.lower()
     assert "broadcast" not in plan_large.lower()
+
+
+def test_scan_spread_only_when_far_below_the_cores(spark, sf01):
+    from tickbars.sources import tables
+
+    cores = spark.sparkContext.defaultParallelism
+    one_split = spark.read.parquet(f"{sf01}/topic_records.parquet")
+    assert tables.spread(one_split, ("partition", "offset")).rdd.getNumPartitions() == cores
+    many = spark.range(0, 1000, numPartitions=cores).withColumnRenamed("id", "offset")
+    assert tables.spread(many, ("offset",)) is many

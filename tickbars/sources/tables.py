@@ -22,16 +22,23 @@ SPREAD_KEYS = {
 }
 
 
+# A scan is spread only when its splits would keep under a quarter of the
+# cores busy: then a shuffle of its raw rows is cheap next to the parse it
+# parallelises. Scans of large tables have splits enough and never shuffle.
+SPREAD_BELOW = 0.25
+
+
 def _too_few_splits(scan: DataFrame) -> bool:
-    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.rdd.getNumPartitions() < SPREAD_BELOW * cores
 
 
 def spread(df: DataFrame, keys: tuple[str, ...], scan: DataFrame | None = None) -> DataFrame:
-    """df, hash-partitioned by its record key when its scan gives fewer tasks than cores.
+    """df, hash-partitioned by its record key when its scan gives far fewer tasks than cores.
 
-    A large table already scans as many splits as the cluster has cores or
-    more and is left alone (no shuffle); a table stored as a few large row
-    groups is spread so JSON parsing uses every core. Hash partitioning on
+    A large table already scans many splits and is left alone (no shuffle);
+    a table stored as a few large row groups is spread so JSON parsing uses
+    every core. Hash partitioning on
     the record key is deterministic, so a retried task sees the same rows.
     `scan` is a batch read of the same files, for judging a stream over them.
     """
