@@ -36,10 +36,21 @@ def bar_table_load(spark: SparkSession, folder: str, path: str | None = None, na
 
 
 def split_topic(records: DataFrame) -> DataFrame:
-    """Topic records parsed once, kept with what both ticks and the quarantine need."""
+    """Topic records parsed once, kept with what ticks and the quarantine need.
+
+    The raw bytes stay only on rejected records and the trades only on data
+    records, so persisting this keeps little more than the decoded trades.
+    """
     parsed = fr.parse_records(records)
+    status = F.col(fr.STATUS)
     return parsed.select(
-        "partition", "offset", "timestamp", "value", fr.ENVELOPE, fr.TRADES, fr.STATUS, fr.REASON
+        "partition",
+        "offset",
+        "timestamp",
+        F.when(status == F.lit(fx.REJECTED), F.col("value")).alias("value"),
+        F.when(status == F.lit(fx.DATA), F.col(fr.TRADES)).alias(fr.TRADES),
+        fr.STATUS,
+        fr.REASON,
     )
 
 
