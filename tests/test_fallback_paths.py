@@ -36,3 +36,21 @@ def test_scan_spread_only_when_far_below_the_cores(spark, sf01):
     assert tables.spread(one_split, ("partition", "offset")).rdd.getNumPartitions() == cores
     many = spark.range(0, 1000, numPartitions=cores).withColumnRenamed("id", "offset")
     assert tables.spread(many, ("offset",)) is many
+
+
+def test_enrichment_by_join_keeps_copies_and_empty_arrays(spark, monkeypatch):
+    from tickbars.operators.frames import parse_records
+    from tests.fixtures import topic_rows
+
+    # Made-up frames: a frame and its identical copy, an empty array and a control frame.
+    frames = ['{"data":[{"s":"AB","p":1,"t":1,"v":1},{"s":"ZZ","p":2,"t":2,"v":2}]}'] * 2 + ['{"data":[]}', '{"type":"ping"}']
+    rows = topic_rows(frames)
+    rows[1] = rows[0]
+    records = spark.createDataFrame(rows, "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT")
+    parsed = parse_records(records).select("partition", "offset", "trades")
+    directory = spark.createDataFrame([("AB", "Ab Co")], "symbol STRING, company STRING")
+    by_map = rows_of_spark(symbols.enrich_envelopes(parsed, directory))
+    monkeypatch.setattr(symbols, "MAX_MAP_ROWS", 0)
+    by_join = rows_of_spark(symbols.enrich_envelopes(parsed, directory))
+    assert_same_rows(by_join, by_map, "copies")
+    assert len(by_join) == 4

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars import schemas
-from tickbars.operators.joins import MAX_BROADCAST_ROWS, fits, small_side
+from tickbars.operators.joins import fits, small_side
 
 UNKNOWN = "Unknown"
 
@@ -64,13 +64,24 @@ def enrich_trades(trades: Column, companies: Column, default: str = UNKNOWN) ->
     )
 
 
-def _enrich_by_join(parsed: DataFrame, key: list[str], directory: DataFrame, default: str) -> DataFrame:
-    """Enrichment for directories too large for one map: explode, join, regroup by frame."""
-    exploded = parsed.select(*key, F.posexplode_outer("trades").alias("_pos", "_t"))
-    names = unique_directory(directory).withColumnRenamed("company", "_listed_company")
-    joined = exploded.join(
-        small_side(names, MAX_BROADCAST_ROWS), exploded["_t"].getField("s") == names["symbol"], "left"
+def _enrich_by_join(parsed: DataFrame, directory: DataFrame, default: str) -> DataFrame:
+    """Enrichment for directories too large for one map: explode, join, regroup.
+
+    Frames are regrouped on all their other columns, so nothing is parsed or
+    joined twice. Identical copies of a frame fall into one group: their
+    elements are gathered as a set of (position, element) pairs, and the
+    number of copies (rows per element) is restored afterwards.
+    """
+    others = [c for c in parsed.columns if c != "trades"]
+    exploded = parsed.select(
+        *others,
+        F.col("trades").isNotNull().alias("_has"),
+        F.posexplode_outer("trades").alias("_pos", "_t"),
     )
+    names = small_side(
+        unique_directory(directory).select(F.col("symbol").alias("_symbol"), F.col("company").alias("_listed"))
+    )
+    joined = exploded.join(names, exploded["_t"].getField("s") == names["_symbol"], "left")
     element = F.when(F.col("_t").isNull(), F.lit(None).cast(schemas.TRADE)).otherwise(
         F.struct(
             F.col("_t.c").alias("c"),
@@ -78,31 +89,35 @@ def _enrich_by_join(parsed: DataFrame, key: list[str], directory: DataFrame, def
             F.col("_t.s").alias("s"),
             F.col("_t.t").alias("t"),
             F.col("_t.v").alias("v"),
-            F.coalesce(F.col("_listed_company"), F.lit(default)).alias("company"),
+            F.coalesce(F.col("_listed"), F.lit(default)).alias("company"),
         )
     )
-    regrouped = joined.groupBy(*key).agg(
-        F.array_sort(F.collect_list(F.when(F.col("_pos").isNotNull(), F.struct(F.col("_pos"), element.alias("e"))))).alias("_els")
+    regrouped = joined.groupBy(*others, "_has").agg(
+        F.array_sort(F.collect_set(F.when(F.col("_pos").isNotNull(), F.struct(F.col("_pos"), element.alias("e"))))).alias("_els"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    copies = (F.col("_rows") / F.greatest(F.size("_els"), F.lit(1))).cast("int")
+    rebuilt = regrouped.select(
+        *others,
+        F.when(F.col("_has"), F.transform("_els", lambda x: x.getField("e"))).alias("trades"),
+        F.explode(F.sequence(F.lit(1), copies)).alias("_copy"),
     )
-    rebuilt = regrouped.select(*key, F.transform("_els", lambda x: x.getField("e")).alias("_enriched"))
-    return parsed.join(rebuilt, on=key, how="left").withColumn(
-        "trades", F.when(F.col("trades").isNull(), F.col("trades")).otherwise(F.coalesce("_enriched", F.array().cast(schemas.TRADES)))
-    ).drop("_enriched")
+    return rebuilt.select(*parsed.columns)
 
 
-def enrich_envelopes(parsed: DataFrame, directory: DataFrame, key: list[str], default: str = UNKNOWN) -> DataFrame:
+def enrich_envelopes(parsed: DataFrame, directory: DataFrame, default: str = UNKNOWN) -> DataFrame:
     """Replace `trades` of parsed frames by their enriched copy.
 
     With a directory of bounded size the directory travels to every task as
     one map and enrichment is a narrow projection; otherwise frames are
-    exploded, joined and regrouped by `key`.
+    exploded, joined and regrouped.
     """
     if fits(directory, MAX_MAP_ROWS):
         with_map = parsed.withColumn("_companies", directory_map(directory))
         return with_map.withColumn("trades", enrich_trades(F.col("trades"), F.col("_companies"), default)).drop(
             "_companies"
         )
-    return _enrich_by_join(parsed, key, directory, default)
+    return _enrich_by_join(parsed, directory, default)
 
 
 def encode_envelope(type_col: Column, trades: Column) -> Column:
