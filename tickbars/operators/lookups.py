@@ -174,7 +174,7 @@ def batch_latest_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
         "rank", (F.col("_newer") + F.row_number().over(in_day)).cast("int")
     )
 
-    asks = wanted.join(totals, "symbol").withColumn("_upto", F.least(F.col("limit_n"), F.col("_total")))
+    asks = wanted.join(small_side(totals), "symbol").withColumn("_upto", F.least(F.col("limit_n"), F.col("_total")))
     ranks = asks.where(F.col("_upto") >= 1).select(
         "request_id", "symbol", F.explode(F.sequence(F.lit(1), F.col("_upto").cast("int"))).alias("rank")
     )
