@@ -159,3 +159,15 @@ def test_batch_lookups_on_edge_requests(spark, bars):
     assert sorted(latest[6]) == sorted(latest[5])
     assert sorted(latest[8]) == [(1, "d")]
     assert 4 not in latest and 7 not in latest
+
+
+def test_table_stores_microsecond_timestamps_for_pushdown(spark, bars, tmp_path):
+    import pyarrow.parquet as pq
+
+    before = spark.conf.get("spark.sql.parquet.outputTimestampType")
+    table = BarTable(spark, str(tmp_path / "bars"))
+    table.load(bars)
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == before
+    some_file = sorted(_files(str(tmp_path / "bars")))[0]
+    column = pq.ParquetFile(some_file).schema_arrow.field("trade_time")
+    assert str(column.type).startswith("timestamp[us")

@@ -19,7 +19,7 @@ from tickbars.operators import frames as fr
 from tickbars.operators.bars import aggregate_bars
 from tickbars.operators.symbols import company_lookup
 from tickbars.plans.bars import BARS_5S_SQL, bars_sql, LISTED_TICKS_SQL
-from tickbars.session import work_path
+from tickbars.session import micros_timestamps, work_path
 from tickbars.sources.bar_table import BarTable
 from tickbars.sources.tables import read_table
 
@@ -135,13 +135,14 @@ def land_ticks(spark: SparkSession, folder: str, root: str) -> None:
         landed = ticks.withColumn("event_date", utc_date(F.col("event_time")))
         # Hashing on the record key spreads a hot symbol's day over all
         # tasks; each task writes a file per date it holds, sorted for reads.
-        (
-            landed.repartition("partition", "offset")
-            .sortWithinPartitions("event_date", "symbol", "event_time")
-            .write.mode("overwrite")
-            .partitionBy("event_date")
-            .parquet(f"{root}/ticks")
-        )
+        with micros_timestamps(spark):
+            (
+                landed.repartition("partition", "offset")
+                .sortWithinPartitions("event_date", "symbol", "event_time")
+                .write.mode("overwrite")
+                .partitionBy("event_date")
+                .parquet(f"{root}/ticks")
+            )
     finally:
         parsed.unpersist()
 

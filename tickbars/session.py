@@ -6,6 +6,7 @@ with `SparkContext.setCheckpointDir`). Only when neither is set, as in local
 tests, a private folder is made and registered as the checkpoint folder.
 """
 
+import contextlib
 import tempfile
 import uuid
 
@@ -29,3 +30,22 @@ def shared_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
+
+
+@contextlib.contextmanager
+def micros_timestamps(spark: SparkSession):
+    """Write Parquet timestamps as TIMESTAMP_MICROS for the duration of the block.
+
+    Readers push time-range filters down into row groups of such columns;
+    the legacy INT96 encoding gets no pushdown. The writer only follows the
+    session setting, so it is set for the block and restored after.
+    """
+    old = spark.conf.get(_TIMESTAMP_TYPE)
+    spark.conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.set(_TIMESTAMP_TYPE, old)
