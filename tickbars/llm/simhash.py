@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.llm.components import connected_components, spanning_links
+from tickbars.llm.grouping import whole_groups
 from tickbars.llm.storage import stored, table
 
 BITS = 64
@@ -165,18 +166,8 @@ def fingerprint_links(prints: DataFrame, radius: int = 3, blocks: int = 5) -> Da
     keys = ["choice", "agreed", "tree", "asks"]
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for rows in batches:
-            held.append(rows)
-            if sum(map(len, held)) < BATCH_ROWS:
-                continue
-            rows = pd.concat(held, ignore_index=True)
-            last = (rows[keys] == rows[keys].iloc[-1]).all(axis=1)  # may go on in the next batch
-            if not last.all():
-                yield _shard_links(rows[~last].reset_index(drop=True), radius)
-            held = [rows[last]]
-        if held:
-            yield _shard_links(pd.concat(held, ignore_index=True), radius)
+        for rows in whole_groups(batches, keys, BATCH_ROWS):
+            yield _shard_links(rows, radius)
 
     return placed.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(links, "src long, dst long")
 
