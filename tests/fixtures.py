@@ -13,20 +13,20 @@ T_MS = 1710498600000
 T = dt.datetime(2024, 3, 15, 10, 30, 0)
 
 DIRECTORY = [
-    ("AAPL", "Apple"),
-    ("META", "Facebook (Meta)"),
-    ("GOOGL", "Google (Alphabet)"),
-    ("AMZN", "Amazon"),
+    ("QRLA", "Quorla"),
+    ("ZEVO", "Zevora (Zevo)"),
+    ("NUBLO", "Nublo (Nimbus)"),
+    ("TARQ", "Tarquin"),
 ]
 
 # Six frames on one topic partition, offsets 0 to 5 (made up for the test).
 FRAMES = [
     '{"type":"ping"}',
-    '{"type":"trade","data":[{"p":100.0,"s":"AAPL","t":1710498600000,"v":10},{"p":104.0,"s":"AAPL","t":1710498601500,"v":20},{"p":50.0,"s":"MSFT","t":1710498602000,"v":0}]}',
-    '{"type":"trade","data":[{"p":102.0,"s":"AAPL","t":1710498604999,"v":10},{"p":98.0,"s":"AAPL","t":1710498603000,"v":60}]}',
+    '{"type":"trade","data":[{"p":100.0,"s":"QRLA","t":1710498600000,"v":10},{"p":104.0,"s":"QRLA","t":1710498601500,"v":20},{"p":50.0,"s":"WEXI","t":1710498602000,"v":0}]}',
+    '{"type":"trade","data":[{"p":102.0,"s":"QRLA","t":1710498604999,"v":10},{"p":98.0,"s":"QRLA","t":1710498603000,"v":60}]}',
     '{"type":"trade","data":[]}',
-    '{"type":"trade","data":[{"p":103.0,"s":"AAPL","t":1710498605000,"v":5},{"p":105.0,"s":"AAPL","t":1710498605000,"v":15}]}',
-    '{"type":"trade","data":[{"p":200.0,"s":"META","t":1710498616000,"v":1},{"p":200.0,"s":"META","t":1710498616000,"v":1}]}',
+    '{"type":"trade","data":[{"p":103.0,"s":"QRLA","t":1710498605000,"v":5},{"p":105.0,"s":"QRLA","t":1710498605000,"v":15}]}',
+    '{"type":"trade","data":[{"p":200.0,"s":"ZEVO","t":1710498616000,"v":1},{"p":200.0,"s":"ZEVO","t":1710498616000,"v":1}]}',
 ]
 
 TOPIC_DDL = (

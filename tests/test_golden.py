@@ -35,17 +35,17 @@ def test_frame_counts(spark, frames_folder):
 def test_five_second_bars(spark, frames_folder):
     got = _bars(PB.bars_5s(spark, frames_folder))
     assert got == {
-        ("AAPL", "10:30:00"): ("Apple", 100.0, 102.0, 104.0, 98.0, 101.0, 100, 99.8),
-        ("AAPL", "10:30:05"): ("Apple", 103.0, 105.0, 105.0, 103.0, 104.0, 20, 104.5),
-        ("META", "10:30:15"): ("Facebook (Meta)", 200.0, 200.0, 200.0, 200.0, 200.0, 2, 200.0),
-        ("MSFT", "10:30:00"): ("Unknown", 50.0, 50.0, 50.0, 50.0, 50.0, 0, None),
+        ("QRLA", "10:30:00"): ("Quorla", 100.0, 102.0, 104.0, 98.0, 101.0, 100, 99.8),
+        ("QRLA", "10:30:05"): ("Quorla", 103.0, 105.0, 105.0, 103.0, 104.0, 20, 104.5),
+        ("ZEVO", "10:30:15"): ("Zevora (Zevo)", 200.0, 200.0, 200.0, 200.0, 200.0, 2, 200.0),
+        ("WEXI", "10:30:00"): ("Unknown", 50.0, 50.0, 50.0, 50.0, 50.0, 0, None),
     }
 
 
 def test_arrival_order_closes_on_the_last_arrival(spark, frames_folder):
     got = _bars(PB.bars_arrival_order(spark, frames_folder))
-    assert got[("AAPL", "10:30:00")][2] == 98.0
-    assert got[("AAPL", "10:30:00")][1] == 100.0
+    assert got[("QRLA", "10:30:00")][2] == 98.0
+    assert got[("QRLA", "10:30:00")][1] == 100.0
 
 
 @pytest.mark.parametrize(

@@ -25,6 +25,7 @@ _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD,
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
 
 _RAW_ELEMENTS = T.StructType([T.StructField("data", T.ArrayType(T.StringType()), True)])
@@ -43,8 +44,18 @@ def binary_to_text(value: Column) -> Column:
 
 
 def top_level_keys(text: Column) -> Column:
-    """Keys of the outermost JSON object; null when text is not one JSON object."""
-    return F.json_object_keys(text)
+    """Keys of the outermost JSON object; null when text is not exactly one JSON object."""
+    strict = ~F.contains(text, F.lit("'")) | F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
+    return F.when(is_one_value(text) & strict, F.json_object_keys(text))
+
+
+def is_one_value(text: Column) -> Column:
+    """True when text is one JSON value with nothing after it, which the JSON functions do not check.
+
+    As the first of two array elements, a value with anything behind it gives
+    another length or no array.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
 
 
 def frame_keys(text: Column, envelope: Column) -> Column:
@@ -55,7 +66,7 @@ def frame_keys(text: Column, envelope: Column) -> Column:
     stands in for the key list; only the other frames are tokenized again.
     """
     proven = envelope.getField("data").isNotNull() & envelope.getField(schemas.CORRUPT_FIELD).isNull()
-    return F.when(proven, F.array(F.lit("data"))).otherwise(top_level_keys(text))
+    return F.when(~is_one_value(text), F.lit(None)).when(proven, F.array(F.lit("data"))).otherwise(top_level_keys(text))
 
 
 def parse_envelope(text: Column) -> Column:

@@ -10,7 +10,9 @@ struct key would force a sort-based aggregation).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.timecols import MIN_EPOCH_MS
+from tickbars import schemas
+from tickbars.functions.timecols import width_micros
+from tickbars.operators.symbols import company_lookup
 
 ORDER = "_order"
 
@@ -41,41 +43,45 @@ def pack_order_key(parts: list[tuple[Column, int]], what: str) -> Column:
     )
 
 
-def _event_ms(ts: Column) -> Column:
-    """Milliseconds since 0001-01-01, which is never negative for a timestamp."""
-    return F.unix_millis(ts) - F.lit(MIN_EPOCH_MS)
+def _window_ms(ts: Column, width: str) -> Column:
+    """Milliseconds since the start of the window; all ticks of a bar share the window."""
+    return F.pmod(F.unix_millis(ts), F.lit(width_micros(width) // 1000))
 
 
-def event_order(ts: Column, partition: Column, offset: Column, position: Column) -> Column:
-    """Order of (event time in ms, topic partition, offset, position in the frame)."""
+def event_order(ts: Column, partition: Column, offset: Column, position: Column, width: str) -> Column:
+    """Order within a window of (event time in ms, topic partition, offset, position in the frame)."""
     return pack_order_key(
-        [(_event_ms(ts), 15), (partition, 4), (offset, 15), (position, 4)], "event-time order"
+        [(_window_ms(ts, width), 9), (partition, 5), (offset, 15), (position, 9)], "event-time order"
     )
 
 
 def arrival_order(broker_ts: Column, partition: Column, offset: Column, position: Column) -> Column:
-    """Order of (broker time in µs, topic partition, offset, position in the frame)."""
-    return pack_order_key(
-        [(F.unix_micros(broker_ts), 16), (partition, 4), (offset, 14), (position, 4)], "arrival order"
-    )
+    """Order of (broker time, topic partition, offset, position in the frame).
 
+    Broker times of one window can lie any time apart, so they do not pack
+    into a number; the aggregation sorts by this key instead of hashing.
+    """
+    return F.struct(broker_ts, partition, offset, position)
 
-def message_order(ts: Column, msg_id: Column, position: Column) -> Column:
-    """Order of (event time in ms, vendor message id, position in the message)."""
-    return pack_order_key([(_event_ms(ts), 15), (msg_id, 19), (position, 4)], "message order")
 
+def message_order(ts: Column, msg_id: Column, position: Column, width: str = "5 seconds") -> Column:
+    """Order within a window of (event time in ms, vendor message id, position in the message)."""
+    return pack_order_key([(_window_ms(ts, width), 9), (msg_id, 19), (position, 9)], "message order")
 
-# Prices are summed as DECIMAL(38,10): decimal addition is exact, so the
-# mean and the VWAP do not depend on row order or partitioning (double sums
-# differ in their last bits). A group whose values do not fit falls back to
-# double sums.
-_SUM_TYPE = "decimal(38,10)"
+
+# Prices are summed as decimals: decimal addition is exact, so the mean and
+# the VWAP do not depend on row order or partitioning (double sums differ in
+# their last bits). The product of these two types keeps the price's scale. A
+# group with a price that the decimal does not hold exactly is summed as doubles.
+_PRICE_TYPE = "decimal(18,10)"
+_VOLUME_TYPE = "decimal(19,0)"
 
 
 def bar_measures(price: Column, volume: Column, order: Column) -> list[Column]:
     """The bar measures over ticks, with exact sums for the mean and the VWAP."""
-    price_dec = price.try_cast(_SUM_TYPE)
-    price_volume_dec = F.try_multiply(price_dec, volume)
+    decimal = price.try_cast(_PRICE_TYPE)
+    price_dec = F.when(decimal.cast("double") == price, decimal)
+    price_volume_dec = F.try_multiply(price_dec, volume.cast(_VOLUME_TYPE))
     return [
         F.min_by(price, order).alias("open_price"),
         F.max_by(price, order).alias("close_price"),
@@ -128,7 +134,7 @@ def aggregate_bars(
     bar measures, in bar column order.
     """
     if order is None:
-        order = event_order(F.col("event_time"), F.col("partition"), F.col("offset"), F.col("position"))
+        order = event_order(F.col("event_time"), F.col("partition"), F.col("offset"), F.col("position"), width)
     timed = ticks.where(F.col("event_time").isNotNull()).withColumn(ORDER, order)
     grouped = timed.groupBy(*keys, F.window("event_time", width).alias("_window")).agg(
         *bar_measures(F.col("price"), F.col("volume"), F.col(ORDER))
@@ -144,6 +150,18 @@ def aggregate_bars(
     )
 
 
+def listed_bars(
+    ticks: DataFrame, directory: DataFrame, width: str = "5 seconds", order: Column | None = None
+) -> DataFrame:
+    """Bars per symbol and window, with companies from the directory.
+
+    The company is looked up for finished bars: it is no part of a bar's key,
+    so a renamed company never splits a bar, and it is not shuffled.
+    """
+    bars = aggregate_bars(ticks, width, ("symbol",), order)
+    return company_lookup(bars.withColumn("company", F.lit(None).cast("string")), directory).select(*schemas.BAR_COLUMNS)
+
+
 def rollup_bars(bars: DataFrame, width: str = "1 minute") -> DataFrame:
     """Roll stored bars up into wider bars without rereading trades.
 

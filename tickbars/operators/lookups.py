@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tickbars import schemas
 from tickbars.functions.timecols import utc_date, utc_midnight
-from tickbars.operators.joins import small_side
 
 DEFAULT_LIMIT = 10
 
@@ -162,19 +161,19 @@ def batch_latest_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
     newer_days = Window.partitionBy("symbol").orderBy(F.col("_day").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    days = per_day.join(small_side(reach), "symbol", "left_semi").withColumn(
+    days = per_day.join(reach, "symbol", "left_semi").withColumn(
         "_newer", F.coalesce(F.sum("_n").over(newer_days), F.lit(0))
     )
     totals = days.groupBy("symbol").agg(F.sum("_n").alias("_total"))
-    needed = days.join(small_side(reach), "symbol").where(F.col("_newer") < F.col("reach")).select(
+    needed = days.join(reach, "symbol").where(F.col("_newer") < F.col("reach")).select(
         "symbol", "_day", "_newer"
     )
     in_day = Window.partitionBy("symbol", "_day").orderBy(F.col("trade_time").desc())
-    ranked = dated.join(small_side(needed), ["symbol", "_day"]).withColumn(
+    ranked = dated.join(needed, ["symbol", "_day"]).withColumn(
         "rank", (F.col("_newer") + F.row_number().over(in_day)).cast("int")
     )
 
-    asks = wanted.join(small_side(totals), "symbol").withColumn("_upto", F.least(F.col("limit_n"), F.col("_total")))
+    asks = wanted.join(totals, "symbol").withColumn("_upto", F.least(F.col("limit_n"), F.col("_total")))
     ranks = asks.where(F.col("_upto") >= 1).select(
         "request_id", "symbol", F.explode(F.sequence(F.lit(1), F.col("_upto").cast("int"))).alias("rank")
     )
@@ -199,7 +198,7 @@ def batch_bars_between(requests: DataFrame, bars: DataFrame) -> DataFrame:
     ).select("request_id", "symbol", "start_day", "end_day")
     dated = bars.select(*schemas.BAR_COLUMNS).withColumn("_day", utc_date(F.col("trade_time")))
     span = dated.groupBy("symbol").agg(F.min("_day").alias("_first"), F.max("_day").alias("_last"))
-    clipped = wanted.join(small_side(span), "symbol").select(
+    clipped = wanted.join(span, "symbol").select(
         "request_id",
         "symbol",
         F.greatest("start_day", "_first").alias("_from"),

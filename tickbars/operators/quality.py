@@ -12,6 +12,7 @@ from tickbars import schemas
 from tickbars.functions.timecols import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
+    floor_micros,
     floor_time,
     utc_date,
     utc_hour_of_day,
@@ -55,7 +56,7 @@ def duplicate_values(records: DataFrame) -> DataFrame:
     """
     hashed = records.where(F.col("value").isNotNull()).withColumn("_h", F.xxhash64("value"))
     repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    candidates = hashed.join(small_side(repeated), "_h", "left_semi")
+    candidates = hashed.join(repeated, "_h", "left_semi")
     grouped = candidates.groupBy("_h", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
@@ -69,6 +70,46 @@ def duplicate_values(records: DataFrame) -> DataFrame:
     )
 
 
+def trading_gaps(ticks: DataFrame, width_us: int = 5_000_000) -> DataFrame:
+    """Unbroken runs of windows without a tick inside each symbol's hours of a UTC day.
+
+    A day has a bounded number of windows, so both orders below are over small
+    groups. Numbering the windows in which anything traded tells how many of a
+    run were silent: those that the numbering does not count.
+    """
+    start = floor_time(F.col("event_time"), width_us)
+    active = ticks.where(F.col("event_time").isNotNull()).select("symbol", start.alias("start")).distinct()
+    traded = active.select("start").distinct().withColumn(
+        "number", F.row_number().over(Window.partitionBy(utc_date(F.col("start"))).orderBy("start"))
+    )
+    order = Window.partitionBy("symbol", utc_date(F.col("start"))).orderBy("start")
+    steps = active.join(traded, "start").select(
+        "symbol",
+        F.timestamp_micros(F.unix_micros("start") + width_us).alias("gap_start"),
+        F.lead("start").over(order).alias("gap_end"),
+        (F.lead("number").over(order) - F.col("number") - 1).alias("others"),
+    )
+    empty = ((F.unix_micros("gap_end") - F.unix_micros("gap_start")) / width_us).cast("long")
+    return steps.where(F.col("gap_end") > F.col("gap_start")).select(
+        "symbol", "gap_start", "gap_end", empty.alias("empty_windows"), (empty - F.col("others")).alias("silent_windows")
+    )
+
+
+def partition_lag(records: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Newest broker and trade time of each topic partition, and how far they trail (in ms)."""
+    newest = ticks.groupBy("partition").agg(F.max("event_time").alias("newest_trade_time"))
+    by_partition = records.groupBy("partition").agg(F.max("timestamp").alias("newest_broker_time")).join(newest, "partition", "left")
+    trade, broker = F.unix_micros("newest_trade_time"), F.unix_micros("newest_broker_time")
+    behind = trade - broker
+    return by_partition.select(
+        "partition",
+        "newest_broker_time",
+        "newest_trade_time",
+        floor_micros(behind, 1000).alias("_behind"),
+        (F.max(F.unix_millis("newest_trade_time")).over(Window.partitionBy()) - F.unix_millis("newest_trade_time")).alias("behind_newest_ms"),
+    ).select("partition", "newest_broker_time", "newest_trade_time", F.expr("_behind DIV 1000").alias("broker_behind_ms"), "behind_newest_ms")
+
+
 def unknown_symbols(ticks: DataFrame, directory: DataFrame) -> DataFrame:
     """Tick symbols missing from the directory (exact match), with their activity."""
     listed = small_side(unique_directory(directory).select("symbol"))

@@ -1,8 +1,8 @@
 """Bar jobs: decode the trade topic, tag companies, aggregate bars.
 
 All bars share one plan shape: a narrow decode of the topic (one JSON parse
-per record), a broadcast lookup of the size-checked directory, then one hash
-aggregation with a single shuffle on (symbol, company, window).
+per record), one hash aggregation with a single shuffle on (symbol, window),
+then a lookup of each finished bar's company.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,7 @@ from tickbars import schemas
 from tickbars.functions.timecols import floor_time, MICROS_PER_SECOND
 from tickbars.operators import bars as B
 from tickbars.operators.frames import decode_ticks
-from tickbars.operators.joins import small_side
-from tickbars.operators.symbols import company_lookup, watchlist_filter
+from tickbars.operators.symbols import watchlist_filter
 from tickbars.plans.decoding import TICKS_SQL
 from tickbars.sources.tables import read_table
 
@@ -21,15 +20,13 @@ INT_MAX = 2_147_483_647
 INT_MIN = -2_147_483_648
 
 
-def listed_ticks(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
-    """Ticks of the topic with companies from the symbol directory."""
-    ticks = decode_ticks(read_table(spark, folder, "topic_records"), *extra)
-    return company_lookup(ticks, read_table(spark, folder, "symbol_directory"))
+def topic_ticks(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
+    return decode_ticks(read_table(spark, folder, "topic_records"), *extra)
 
 
 def bars(spark: SparkSession, folder: str, width: str = "5 seconds") -> DataFrame:
     """Bars of `width` per symbol over all decoded ticks, companies from the directory."""
-    return B.aggregate_bars(listed_ticks(spark, folder), width)
+    return B.listed_bars(topic_ticks(spark, folder), read_table(spark, folder, "symbol_directory"), width)
 
 
 def bars_5s(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,9 +56,9 @@ def bars_arrival_order(spark: SparkSession, folder: str) -> DataFrame:
     by (broker timestamp, partition, offset, position), as a single-partition
     reader of the topic would meet them.
     """
-    ticks = listed_ticks(spark, folder, "timestamp")
+    ticks = topic_ticks(spark, folder, "timestamp")
     order = B.arrival_order(F.col("timestamp"), F.col("partition"), F.col("offset"), F.col("position"))
-    return B.aggregate_bars(ticks, "5 seconds", order=order)
+    return B.listed_bars(ticks, read_table(spark, folder, "symbol_directory"), order=order)
 
 
 def bars_by_envelope_company(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,10 +69,10 @@ def bars_by_envelope_company(spark: SparkSession, folder: str) -> DataFrame:
 
 def bars_reference_precision(spark: SparkSession, folder: str) -> DataFrame:
     """5-second bars over tick times cut to whole seconds, for open/close as well."""
-    ticks = listed_ticks(spark, folder).withColumn(
+    ticks = topic_ticks(spark, folder).withColumn(
         "event_time", floor_time(F.col("event_time"), MICROS_PER_SECOND)
     )
-    return B.aggregate_bars(ticks, "5 seconds")
+    return B.listed_bars(ticks, read_table(spark, folder, "symbol_directory"))
 
 
 def bar_volume_int_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +87,7 @@ def watchlist_bars(spark: SparkSession, folder: str) -> DataFrame:
     """5-second bars of watchlist symbols only (exact symbol match)."""
     ticks = decode_ticks(read_table(spark, folder, "topic_records"))
     watched = watchlist_filter(ticks, read_table(spark, folder, "watchlist"))
-    listed = company_lookup(watched, read_table(spark, folder, "symbol_directory"))
-    return B.aggregate_bars(listed, "5 seconds")
+    return B.listed_bars(watched, read_table(spark, folder, "symbol_directory"))
 
 
 def bars_rollup_1m(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,12 +99,11 @@ def last_bar_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     """The newest stored bar of every symbol.
 
     A hash aggregation finds each symbol's newest time; a semi-join with that
-    (size-checked, broadcast) per-symbol table picks the bars, so the stored
-    bars are neither shuffled nor sorted.
+    per-symbol table picks the bars, broadcast if its real size allows.
     """
     stored = read_table(spark, folder, "bar_history")
     newest = stored.groupBy("symbol").agg(F.max("trade_time").alias("trade_time"))
-    return stored.join(small_side(newest), schemas.BAR_KEY, "left_semi").select(*schemas.BAR_COLUMNS)
+    return stored.join(newest, schemas.BAR_KEY, "left_semi").select(*schemas.BAR_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect) for the bar jobs, used by tests. Ticks come

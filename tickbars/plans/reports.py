@@ -23,6 +23,16 @@ def duplicate_frames(spark: SparkSession, folder: str) -> DataFrame:
     return Q.duplicate_values(read_table(spark, folder, "topic_records"))
 
 
+def bars_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of 5-second windows without a trade inside each symbol's trading hours."""
+    return Q.trading_gaps(_ticks(spark, folder))
+
+
+def topic_partition_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each topic partition's newest records and trades trail."""
+    return Q.partition_lag(read_table(spark, folder, "topic_records"), _ticks(spark, folder))
+
+
 def unknown_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """Traded symbols missing from the directory, with their activity."""
     return Q.unknown_symbols(_ticks(spark, folder), read_table(spark, folder, "symbol_directory"))

@@ -2,11 +2,12 @@
 
 Jobs that land tables, quarantines, checkpoints or sinks write under the
 cluster's shared checkpoint folder (`spark.checkpoint.dir`, or the folder set
-with `SparkContext.setCheckpointDir`). Only when neither is set, as in local
-tests, a private folder is made and registered as the checkpoint folder.
+with `SparkContext.setCheckpointDir`). Only when neither is set and Spark runs
+in one process, a private folder is made and registered as the checkpoint folder.
 """
 
 import contextlib
+import re
 import tempfile
 import uuid
 
@@ -21,7 +22,11 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="tickbars-")
+        root = sc.getConf().get("spark.checkpoint.dir", None)
+        if not root:
+            if not re.fullmatch(r"local(\[.*\])?", sc.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            root = tempfile.mkdtemp(prefix="tickbars-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
     return root.rstrip("/")

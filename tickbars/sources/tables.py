@@ -63,16 +63,14 @@ def stream_table(
 ) -> DataFrame:
     """Streaming read of one table of a data folder.
 
-    The file source watches the folder and picks up only this table's files;
-    without a rate cap the first micro-batch takes every file present.
+    Without a rate cap the first micro-batch takes every file present. The
+    path is given as a pattern that only the table's name fits, which the file
+    source accepts for a table in one file as well as for a folder of files.
     """
-    reader = (
-        spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(folder)
+    stream = reader.parquet(f"{table_path(folder, name)[:-1]}[t]")
     if name in SPREAD_KEYS:
         batch = spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
         return spread(stream, SPREAD_KEYS[name], scan=batch)
