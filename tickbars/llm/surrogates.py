@@ -136,11 +136,13 @@ def with_surrogates(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
     by_doc = stored(found.join(made, "value").groupBy("doc").agg(F.map_from_entries(F.collect_list(F.struct("value", "new"))).alias("new")), "document-replacements")
     hits = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     put = F.zip_with(F.split("text", ANY, -1), hits, lambda gap, hit: F.concat(gap, F.coalesce(F.try_element_at("new", hit), hit, F.lit(""))))
-    return docs.join(by_doc.withColumnRenamed("doc", "in_doc"), F.col("doc").eqNullSafe(F.col("in_doc")), "left").select(
+    holds = F.regexp_like(F.coalesce("text", F.lit("")), F.lit(ANY))  # texts without personal data need no join
+    changed = docs.where(holds).join(by_doc.withColumnRenamed("doc", "in_doc"), F.col("doc").eqNullSafe(F.col("in_doc")), "left").select(
         F.col("doc").alias(id_col),
         F.when(F.col("new").isNull(), F.col("text")).otherwise(F.array_join(put, "")).alias(text_col),
-        F.when(F.col("new").isNull() | F.col("text").isNull(), 0).otherwise(F.size(hits)).alias("n_replaced"),
+        F.when(F.col("new").isNull(), 0).otherwise(F.size(hits)).alias("n_replaced"),
     )
+    return docs.where(~holds).select(F.col("doc").alias(id_col), F.col("text").alias(text_col), F.lit(0).alias("n_replaced")).unionByName(changed)
 
 
 def document_surrogates(spark: SparkSession, folder: str, key: str = "example key, to be replaced") -> DataFrame:
