@@ -8,6 +8,7 @@ from tickbars.plans import replay as P
 CASES = [
     ("stream_live_replay", P.stream_live_replay, P.STREAM_LIVE_REPLAY_SQL),
     ("stream_late_trades", P.stream_late_trades, P.STREAM_LATE_TRADES_SQL),
+    ("stream_late_counts", P.stream_late_counts, P.STREAM_LATE_COUNTS_SQL),
 ]
 
 

@@ -58,13 +58,31 @@ def test_backfill_resumes_after_a_stop(spark, odd, scratch):
 
     path = f"{scratch}/backfill-resume"
     whole = sorted(rows_of_spark(P.bars_backfill_by_day(spark, odd, path=f"{scratch}/backfill-whole")), key=repr)
-    # A first run that stopped after its first day: land, merge one day, log it.
+    # A first run that stopped while landing, then one that stopped after its first day.
     table = BarTable(spark, f"{path}/bars")
     table.load(spark.read.parquet(f"{odd}/bar_history.parquet"))
-    P.land_ticks(spark, odd, path)
-    landed = spark.read.parquet(f"{path}/ticks")
+    spark.range(1).write.parquet(f"{path}/landing-cut-off/quarantine")
+    P.land_ticks(spark, odd, f"{path}/landing-whole")
+    spark.createDataFrame([("landing-whole",)], "landing STRING").write.parquet(f"{path}/landings")
+    landed = spark.read.parquet(f"{path}/landing-whole/ticks")
     first = sorted(r[0] for r in landed.select("event_date").where("event_date IS NOT NULL").distinct().collect())[0]
     table.merge(aggregate_bars(landed.where(landed.event_date == first)), check_keys=False)
     spark.createDataFrame([(first,)], "day DATE").write.parquet(f"{path}/merged-days")
     resumed = sorted(rows_of_spark(P.bars_backfill_by_day(spark, odd, path=path)), key=repr)
     assert resumed == whole
+
+
+def test_backfill_starts_again_after_a_stop_while_landing(spark, odd, scratch, monkeypatch):
+    path = f"{scratch}/backfill-landing"
+    land = P.land_ticks
+
+    def cut_off(spark, folder, root):
+        land(spark, folder, root)
+        raise InterruptedError
+
+    monkeypatch.setattr(P, "land_ticks", cut_off)
+    with pytest.raises(InterruptedError):
+        P.bars_backfill_by_day(spark, odd, path=path)
+    monkeypatch.setattr(P, "land_ticks", land)
+    again = P.bars_backfill_by_day(spark, odd, path=path)
+    assert_matches_sql(again, duck(odd), P.BARS_BACKFILL_BY_DAY_SQL, label="backfill after a stop")

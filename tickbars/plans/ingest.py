@@ -1,5 +1,7 @@
 """Ingest jobs over stored vendor messages."""
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from tickbars.plans.decoding import MESSAGE_FRAMES_SQL, elements_sql, enriched_s
 from tickbars.session import work_path
 from tickbars.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def publish(spark: SparkSession, folder: str, out: str) -> dict:
     """Ingest all stored messages: publish envelopes, quarantine rejects, count control messages.
@@ -35,7 +39,7 @@ def publish(spark: SparkSession, folder: str, out: str) -> dict:
 def feed_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Route, reject, enrich and publish every stored vendor message; returns the published envelopes."""
     out = out or work_path(spark, "feed-ingest")
-    publish(spark, folder, out)
+    log.info("messages by status: %s", publish(spark, folder, out))
     published = spark.read.parquet(f"{out}/topic")
     decoded = published.select("msg_id", I.decode_envelope(F.col("value")).alias("e"))
     return decoded.select("msg_id", F.col("e.type").alias("type"), F.col("e.data").alias("trades"))
@@ -50,8 +54,6 @@ def ingest_round_trip(spark: SparkSession, folder: str, out: str | None = None)
     return aggregate_bars(ticks, "5 seconds", order=order)
 
 
-
-
 # Reference SQL (DuckDB dialect) for the ingest jobs, used by tests.
 
 FEED_INGEST_SQL = enriched_sql(MESSAGE_FRAMES_SQL, "msg_id", "x.msg_id = f.msg_id")

@@ -87,6 +87,13 @@ def stream_late_trades(spark: SparkSession, folder: str) -> DataFrame:
     return late.select("partition", "offset", "position", "symbol", "event_time", "batch_start", "watermark")
 
 
+def stream_late_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many ticks each micro-batch of the live stream brought and how many of them it dropped as late."""
+    return live_ticks(spark, folder).groupBy("batch_start").agg(
+        F.count(F.lit(1)).alias("ticks"), F.count_if("late").alias("late_ticks")
+    )
+
+
 # Reference SQL (DuckDB dialect) for the live replay, used by tests.
 
 _LIVE_TICKS_SQL = f"""
@@ -108,6 +115,11 @@ SELECT partition, "offset", position, symbol, event_time, make_timestamp(batch)
 FROM ({_LIVE_TICKS_SQL}) WHERE end_us <= wm
 """
 
+STREAM_LATE_COUNTS_SQL = f"""
+SELECT make_timestamp(batch) AS batch_start, count(*) AS ticks, count(*) FILTER (end_us <= wm) AS late_ticks
+FROM ({_LIVE_TICKS_SQL}) GROUP BY batch
+"""
+
 STREAM_LIVE_REPLAY_SQL = "SELECT * FROM (" + bars_sql(5_000, ticks=f"""
 SELECT k.*, coalesce(d.company, 'Unknown') AS listed_company, eus // 1000 AS ms, bus AS broker_us
 FROM ({_LIVE_TICKS_SQL}) k LEFT JOIN symbol_directory d ON k.symbol = d.symbol WHERE end_us > wm

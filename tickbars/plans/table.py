@@ -6,6 +6,7 @@ returns the table's bar rows.
 """
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -139,8 +140,7 @@ def land_ticks(spark: SparkSession, folder: str, root: str) -> None:
             (
                 landed.repartition("partition", "offset")
                 .sortWithinPartitions("event_date", "symbol", "event_time")
-                .write.mode("overwrite")
-                .partitionBy("event_date")
+                .write.partitionBy("event_date")
                 .parquet(f"{root}/ticks")
             )
     finally:
@@ -153,7 +153,8 @@ def bars_backfill_by_day(spark: SparkSession, folder: str, path: str | None = No
     Ticks are landed once, partitioned by event date; each round reads one
     date's partition, aggregates its bars and merges them, then appends the
     day to a progress log. A stopped backfill resumes at the first day not
-    in the log. Days align with windows, so rounds touch disjoint keys and
+    in the log. Each landing has a folder of its own, which a second log names
+    once it is complete, so a landing that stopped halfway is never read. Days align with windows, so rounds touch disjoint keys and
     the end state equals a one-shot rebuild.
     """
     root = path or work_path(spark, "backfill")
@@ -161,10 +162,14 @@ def bars_backfill_by_day(spark: SparkSession, folder: str, path: str | None = No
     progress = f"{root}/merged-days"
     if not table.exists():
         table.load(read_table(spark, folder, "bar_history"))
-    landed = _read_or_none(spark, f"{root}/ticks")
-    if landed is None:
-        land_ticks(spark, folder, root)
-        landed = spark.read.parquet(f"{root}/ticks")
+    landings = _read_or_none(spark, f"{root}/landings")
+    if landings is None:
+        landing = f"landing-{uuid.uuid4().hex[:12]}"
+        land_ticks(spark, folder, f"{root}/{landing}")
+        spark.createDataFrame([(landing,)], "landing STRING").write.parquet(f"{root}/landings")
+    else:
+        landing = landings.first().landing
+    landed = spark.read.parquet(f"{root}/{landing}/ticks")
     log = _read_or_none(spark, progress)
     done = set() if log is None else {r[0] for r in log.collect()}
     # One row per UTC day: the calendar bounds these lists.
