@@ -1,5 +1,9 @@
 """Bar table jobs: merges, corrections, backfills and replays against reference SQL."""
 
+import datetime as dt
+import shutil
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_matches_sql, duck, rows_of_spark
@@ -33,13 +37,53 @@ def test_merge_twice_changes_nothing(spark, sf01, scratch):
     assert sorted(rows_of_spark(table.bars()), key=repr) == sorted(first, key=repr)
 
 
-def test_conflicting_correction_batch_fails_and_leaves_table(spark, scratch):
+def _bars(spark, *rows):
+    """Bars (symbol, second, volume) of one minute."""
+    start = dt.datetime(2029, 9, 25, 14, 30)
+    full = [(s, "A Co", start + dt.timedelta(seconds=at), 1.0, 2.0, 2.0, 1.0, 1.5, 1.5, volume) for s, at, volume in rows]
+    names = "open_price close_price high_price low_price avg_price vwap".split()
+    return spark.createDataFrame(full, "symbol STRING, company STRING, trade_time TIMESTAMP, " + ", ".join(f"{n} DOUBLE" for n in names) + ", total_volume BIGINT")
+
+
+def _volumes(table):
+    return sorted((r.symbol, r.trade_time.second, r.total_volume) for r in table.bars().collect())
+
+
+def test_merge_stopped_while_replacing_a_date_loses_nothing(spark, scratch, monkeypatch):
+    path = f"{scratch}/stopped-merge"
+    table = BarTable(spark, path)
+    table.load(_bars(spark, ("AB", 0, 1), ("AB", 5, 2), ("CD", 0, 3)))
 
+    def stop(self, rows, how):
+        shutil.rmtree(f"{path}/trade_date=2029-09-25")  # Spark's first step; the second never comes
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(BarTable, "_write", stop)
+        with pytest.raises(InterruptedError):
+            table.merge(_bars(spark, ("AB", 5, 20), ("CD", 5, 4)))
+    BarTable(spark, path).recover()
+    merged = [("AB", 0, 1), ("AB", 5, 20), ("CD", 0, 3), ("CD", 5, 4)]
+    assert _volumes(table) == merged
+    # The completed replacement is not applied again over later merges.
+    table.merge(_bars(spark, ("AB", 0, 10)))
+    table.merge(_bars(spark, ("EF", 0, 5)))
+    assert _volumes(table) == [("AB", 0, 10), *merged[1:], ("EF", 0, 5)]
+
+
+def test_merge_leaves_no_copy_behind(spark, scratch):
+    path = f"{scratch}/clean-merge"
+    table = BarTable(spark, path)
+    table.load(_bars(spark, ("AB", 0, 1)))
+    table.merge(_bars(spark, ("AB", 0, 2)))
+    assert _volumes(table) == [("AB", 0, 2)]
+    assert not list(Path(path, ".replacements").iterdir())
+
+
+def test_conflicting_correction_batch_fails_and_leaves_table(spark, scratch):
     path = f"{scratch}/conflict"
     table = BarTable(spark, path)
     cols = "symbol STRING, company STRING, trade_time TIMESTAMP, open_price DOUBLE, close_price DOUBLE, high_price DOUBLE, low_price DOUBLE, avg_price DOUBLE, total_volume BIGINT, vwap DOUBLE"
-    import datetime as dt
-
     t = dt.datetime(2029, 9, 25, 14, 30, 5)
     table.load(spark.createDataFrame([("AB", "A Co", t, 1.0, 2.0, 2.0, 1.0, 1.5, 10, 1.5)], cols))
     before = rows_of_spark(table.bars())
