@@ -154,8 +154,9 @@ def bars_backfill_by_day(spark: SparkSession, folder: str, path: str | None = No
     date's partition, aggregates its bars and merges them, then appends the
     day to a progress log. A stopped backfill resumes at the first day not
     in the log. Each landing has a folder of its own, which a second log names
-    once it is complete, so a landing that stopped halfway is never read. Days align with windows, so rounds touch disjoint keys and
-    the end state equals a one-shot rebuild.
+    once it is complete, so a landing that stopped halfway is never read. Days
+    align with windows, so rounds touch disjoint keys and the end state equals
+    a one-shot rebuild.
     """
     root = path or work_path(spark, "backfill")
     table = BarTable(spark, f"{root}/bars")
