@@ -4,9 +4,11 @@ Each vector keeps a short list of its nearest vectors. The first lists come from
 random partitions of the space; then the neighbours of each vector are compared
 with each other, as neighbours of neighbours tend to be neighbours, until few
 lists change. Edges at or above the threshold join vectors into groups. A list
-that is full of such edges may hide more, so every list is enlarged to its whole
-group before links are counted. A sample compared with all vectors measures the
-recall, and more partitions are added while it is too low.
+that is full of such edges may hide more: the vectors with full lists are searched
+again for neighbours outside their own groups until no two groups join, and every
+list is enlarged to its whole group before links are counted. A sample compared
+with all vectors measures the recall, and more partitions are added while it is
+too low.
 """
 
 from collections.abc import Iterator
@@ -51,22 +53,28 @@ def unit_rows(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return vectors.select(F.col(id_col).alias("id"), F.size(number).alias("dims"), unit(F.when(usable, number)).alias("unit"))
 
 
-def _best_in_groups(rows: DataFrame, keys: list[str], most: int) -> DataFrame:
-    """For each row (keys, node, unit), the `most` nearest others of its group."""
+def _best_in_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """For each row (keys, node, component, unit), the LIST_SIZE nearest of its group that are of other components.
+
+    A link of two compared vectors is then missing from both their lists only
+    if both are full of links.
+    """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(batches, keys, BATCH_ROWS):
-            nodes, out = frame["node"].to_numpy(), []
+            nodes, components, out = frame["node"].to_numpy(), frame["component"].to_numpy(), []
             cuts = np.flatnonzero((frame[keys].to_numpy()[1:] != frame[keys].to_numpy()[:-1]).any(axis=1)) + 1
             for at in np.split(np.arange(len(frame)), cuts):
                 if len(at) < 2:
                     continue
                 unit = _matrix(frame["unit"].iloc[at[0]: at[-1] + 1])
                 near = unit @ unit.T
-                np.fill_diagonal(near, -2)
-                take = min(most, len(at) - 1)
+                near[components[at][:, None] == components[at]] = -2
+                take = min(LIST_SIZE, len(at) - 1)
                 best = np.argpartition(near, -take, axis=1)[:, -take:]
-                out.append((np.repeat(nodes[at], take), nodes[at][best].ravel(), np.take_along_axis(near, best, 1).ravel()))
+                cosine = np.take_along_axis(near, best, 1).ravel()
+                other = cosine > -2
+                out.append((np.repeat(nodes[at], take)[other], nodes[at][best].ravel()[other], cosine[other]))
             if out:
                 yield pd.DataFrame(dict(zip(("node", "other", "cosine"), map(np.concatenate, zip(*out)))))
 
@@ -90,11 +98,11 @@ def random_cells(units: DataFrame, seed: int) -> DataFrame:
                 for tree in range(PARTITIONS):
                     planes = np.random.default_rng([seed, tree, dims]).normal(size=(dims, bits))
                     cell = (unit @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64)) if bits else np.zeros(len(some), np.int64)
-                    yield pd.DataFrame({"dims": some["dims"], "tree": tree, "cell": cell, "node": some["node"], "unit": some["unit"]})
+                    yield pd.DataFrame({"dims": some["dims"], "tree": tree, "cell": cell, "node": some["node"], "component": some["component"], "unit": some["unit"]})
 
-    placed = units.select("dims", "node", "unit").mapInPandas(cells, "dims int, tree int, cell long, node long, unit binary")
+    placed = units.select("dims", "node", "component", "unit").mapInPandas(cells, "dims int, tree int, cell long, node long, component long, unit binary")
     keys = ["dims", "tree", "cell"]
-    return _best_in_groups(_split(stored(placed, "cells"), keys, 2 * CELL), [*keys, "part"], LIST_SIZE // 2)
+    return _best_in_groups(_split(stored(placed, "cells"), keys, 2 * CELL), [*keys, "part"])
 
 
 def shortlists(edges: DataFrame) -> DataFrame:
@@ -109,12 +117,13 @@ def refined(edges: DataFrame, units: DataFrame) -> DataFrame:
     around = edges.select(F.col("node").alias("centre"), F.col("other").alias("node")).unionByName(
         edges.select(F.col("other").alias("centre"), "node")
     ).unionByName(edges.select(F.col("node").alias("centre"), "node")).distinct()
-    members = _split(around, ["centre"], 8 * LIST_SIZE).join(units.select("node", "unit"), "node")
-    found = _best_in_groups(members.select("centre", "part", "node", "unit"), ["centre", "part"], LIST_SIZE // 2)
+    members = _split(around, ["centre"], 8 * LIST_SIZE).join(units.select("node", "component", "unit"), "node")
+    found = _best_in_groups(members.select("centre", "part", "node", "component", "unit"), ["centre", "part"])
     return shortlists(edges.unionByName(found))
 
 
 def neighbour_graph(units: DataFrame, seed: int, known: DataFrame | None = None) -> DataFrame:
+    """Neighbour lists (node, other, cosine) of `units` (dims, node, component, unit); no vector lists its own component."""
     edges = random_cells(units, seed)
     edges = stored(shortlists(edges.unionByName(known) if known is not None else edges), "neighbour-lists")
     for _ in range(ROUNDS):
@@ -126,6 +135,27 @@ def neighbour_graph(units: DataFrame, seed: int, known: DataFrame | None = None)
     return edges
 
 
+def joined_groups(units: DataFrame, edges: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """(node, component) of the vectors that links join; `edges` are the lists of all `units`.
+
+    Two groups whose vectors all have lists full of their own group hide the
+    links between them. Such vectors get new lists without their own group, and
+    groups that these join are searched again as one.
+    """
+    link = [F.col("node").alias("src"), F.col("other").alias("dst")]
+    groups = stored(connected_components(edges.where(F.col("cosine") >= threshold).select(link)), "groups")
+    full = edges.groupBy("node").agg(F.min("cosine").alias("least")).where(F.col("least") >= threshold)
+    full = stored(units.select("dims", "node", "unit").join(full, "node", "left_semi"), "full-lists")
+    while True:
+        apart = stored(full.join(groups, "node"), "full-lists")
+        if apart.select("component").distinct().limit(2).count() < 2:
+            return groups
+        between = stored(neighbour_graph(apart, seed).where(F.col("cosine") >= threshold).select(link), "links-between-groups")
+        if between.isEmpty():
+            return groups
+        groups = stored(connected_components(groups.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(between)), "groups")
+
+
 def _cosine(a: str, b: str) -> Column:
     @F.pandas_udf("double")
     def cosine(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -210,9 +240,8 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     )
     edges = None
     for attempt in range(PASSES):
-        edges = neighbour_graph(units, attempt, edges)
-        close = edges.where(F.col("cosine") >= threshold).select(F.col("node").alias("src"), F.col("other").alias("dst"))
-        groups = connected_components(close)
+        edges = neighbour_graph(units.withColumn("component", F.col("node")), attempt, edges)
+        groups = joined_groups(units, edges, threshold, attempt)
         members = units.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         links = stored(group_links(members.select("component", "node", "unit", "weight"), threshold), "vector-links")
         if audited_recall(units, links, threshold) >= RECALL:
