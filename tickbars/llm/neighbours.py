@@ -23,11 +23,13 @@ from tickbars.llm.grouping import whole_groups
 from tickbars.llm.storage import stored, table
 
 LIST_SIZE = 8
-#: Random partitions per pass, and the vectors that a cell of one should hold.
-PARTITIONS, CELL = 10, 512
+#: Fewest and most random partitions per pass, and the vectors that a cell of one should hold.
+PARTITIONS, MOST_PARTITIONS, CELL = 10, 100, 512
 ROUNDS, CHANGED_SHARE = 3, 0.02
-#: Vectors compared with all others to measure recall, the recall asked for, and the passes allowed for it.
-AUDITED, RECALL, PASSES = 200, 0.99, 3
+#: Vectors with links that measure the recall, the recall asked for, and the passes after which missing it is an error.
+AUDITED, RECALL, PASSES = 500, 0.99, 10
+#: Vectors compared with all others at once to find those with links, and how often that is done where links are rare.
+ASKED, MOST_ASKS = 4000, 16
 BATCH_ROWS = 20_000
 EDGES = "node long, other long, cosine double"
 
@@ -87,15 +89,23 @@ def _split(rows: DataFrame, keys: list[str], most: int) -> DataFrame:
     return rows.join(parts, keys, "left").withColumn("part", F.pmod(F.xxhash64("node", *keys), F.coalesce("parts", F.lit(1)))).drop("parts")
 
 
-def random_cells(units: DataFrame, seed: int) -> DataFrame:
+def partitions_needed(bits: int, threshold: float) -> int:
+    """Partitions by `bits` random planes after which a pair at the threshold has shared a cell with probability RECALL."""
+    together = (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** bits
+    needed = np.log(1 - RECALL) / np.log1p(-np.clip(together, 1e-9, 1 - 1e-9))
+    return int(np.clip(np.ceil(needed), PARTITIONS, MOST_PARTITIONS))
+
+
+def random_cells(units: DataFrame, threshold: float, seed: int) -> DataFrame:
     """Edges between near vectors of equal cells, a cell being the vectors on one side of each of some random planes."""
     bits = max(0, round(np.log2(max(1, units.count()) / CELL)))
+    partitions = partitions_needed(bits, threshold)
 
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for dims, some in batch.groupby("dims"):
                 unit = _matrix(some["unit"])
-                for tree in range(PARTITIONS):
+                for tree in range(partitions):
                     planes = np.random.default_rng([seed, tree, dims]).normal(size=(dims, bits))
                     cell = (unit @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64)) if bits else np.zeros(len(some), np.int64)
                     yield pd.DataFrame({"dims": some["dims"], "tree": tree, "cell": cell, "node": some["node"], "component": some["component"], "unit": some["unit"]})
@@ -122,9 +132,9 @@ def refined(edges: DataFrame, units: DataFrame) -> DataFrame:
     return shortlists(edges.unionByName(found))
 
 
-def neighbour_graph(units: DataFrame, seed: int, known: DataFrame | None = None) -> DataFrame:
+def neighbour_graph(units: DataFrame, threshold: float, seed: int, known: DataFrame | None = None) -> DataFrame:
     """Neighbour lists (node, other, cosine) of `units` (dims, node, component, unit); no vector lists its own component."""
-    edges = random_cells(units, seed)
+    edges = random_cells(units, threshold, seed)
     edges = stored(shortlists(edges.unionByName(known) if known is not None else edges), "neighbour-lists")
     for _ in range(ROUNDS):
         better = stored(refined(edges, units), "neighbour-lists")
@@ -150,7 +160,7 @@ def joined_groups(units: DataFrame, edges: DataFrame, threshold: float, seed: in
         apart = stored(full.join(groups, "node"), "full-lists")
         if apart.select("component").distinct().limit(2).count() < 2:
             return groups
-        between = stored(neighbour_graph(apart, seed).where(F.col("cosine") >= threshold).select(link), "links-between-groups")
+        between = stored(neighbour_graph(apart, threshold, seed).where(F.col("cosine") >= threshold).select(link), "links-between-groups")
         if between.isEmpty():
             return groups
         groups = stored(connected_components(groups.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(between)), "groups")
@@ -205,24 +215,42 @@ def group_links(members: DataFrame, threshold: float) -> DataFrame:
     return compared.unionByName(own).groupBy("node").agg(F.sum("n").alias("n_links"))
 
 
-def audited_recall(units: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the true links of AUDITED vectors, those whose ids hash lowest, that `links` counts."""
-    asked = units.orderBy(F.xxhash64("node"), "node").limit(AUDITED).select("node", "unit", "dims").toPandas()
-    if asked.empty:
-        return 1.0
-    ask = {dims: (some["node"].to_numpy(), _matrix(some["unit"])) for dims, some in asked.groupby("dims")}
+def _recall_of(asked: DataFrame, units: DataFrame, links: DataFrame, threshold: float) -> float:
+    """Average share of their true links that `links` counts for vectors of `asked`, over AUDITED of those that have any."""
+    asks = -(-asked.count() // ASKED)
+    shares: list[float] = []
+    for turn in range(min(asks, MOST_ASKS)):
+        some = asked.where(F.pmod(F.xxhash64("node"), F.lit(asks)) == turn).join(links, "node").select("node", "unit", "dims", "weight", "n_links").toPandas()
+        ask = {dims: (same["node"].to_numpy(), _matrix(same["unit"])) for dims, same in some.groupby("dims")}
+
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for dims, rows in batch.groupby("dims"):
+                    nodes, unit = ask.get(dims, (np.zeros(0, np.int64), None))
+                    for at in range(0, len(nodes), CELL):
+                        near = unit[at: at + CELL] @ _matrix(rows["unit"]).T >= threshold
+                        near &= nodes[at: at + CELL, None] != rows["node"].to_numpy()
+                        n = near @ rows["weight"].to_numpy()
+                        yield pd.DataFrame({"node": nodes[at: at + CELL][n > 0], "n": n[n > 0]})
+
+        true = units.mapInPandas(count, "node long, n long").groupBy("node").agg(F.sum("n").alias("n")).toPandas()
+        both = true.merge(some, on="node")
+        shares += ((both["n_links"] - both["weight"] + 1) / both["n"]).tolist()  # equal vectors are no evidence
+        if len(shares) >= AUDITED:
+            break
+    return float(np.mean(shares)) if shares else 1.0
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for dims, some in batch.groupby("dims"):
-                if dims in ask:
-                    nodes, unit = ask[dims]
-                    near = (unit @ _matrix(some["unit"]).T >= threshold) | (nodes[:, None] == some["node"].to_numpy())
-                    yield pd.DataFrame({"node": nodes, "n": near @ some["weight"].to_numpy()})
 
-    true = units.mapInPandas(count, "node long, n long").groupBy("node").agg((F.sum("n") - 1).alias("n"))
-    row = true.join(links, "node", "left").agg(F.sum("n").alias("true"), F.sum(F.coalesce("n_links", F.lit(0))).alias("found")).first()
-    return row.found / row.true if row.true else 1.0
+def audited_recall(members: DataFrame, links: DataFrame, threshold: float) -> float:
+    """The lower recall of two samples: vectors of groups that hold over a hundredth of all, and the others.
+
+    `members` has (component, node, dims, unit, weight). Every vector with links
+    to others counts the same, so crowds cannot hide the lone pairs that were missed.
+    """
+    sizes = members.groupBy("component").count()
+    large = sizes.where(F.col("count") > max(members.count() / 100, LIST_SIZE)).toPandas()["component"].tolist()
+    crowded = F.col("component").isin(large)
+    return min(_recall_of(members.where(part), members, links, threshold) for part in (~crowded, crowded))
 
 
 def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9) -> DataFrame:
@@ -233,6 +261,7 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     Vectors that are null, empty, zero or hold null, infinite or NaN numbers
     link with nothing, and so do vectors of different lengths. Equal vectors
     are compared once, with their number as a weight. Other columns are ignored.
+    Fails if a sample still shows less than RECALL of the links after PASSES passes.
     """
     rows = stored(unit_rows(vectors, id_col, vector_col), "unit-rows")
     units = stored(
@@ -240,13 +269,16 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     )
     edges = None
     for attempt in range(PASSES):
-        edges = neighbour_graph(units.withColumn("component", F.col("node")), attempt, edges)
+        edges = neighbour_graph(units.withColumn("component", F.col("node")), threshold, attempt, edges)
         groups = joined_groups(units, edges, threshold, attempt)
-        members = units.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        members = stored(units.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped-vectors")
         links = stored(group_links(members.select("component", "node", "unit", "weight"), threshold), "vector-links")
-        if audited_recall(units, links, threshold) >= RECALL:
+        recall = audited_recall(members, links, threshold)
+        if recall >= RECALL:
             break
-    named = stored(units.join(groups, "node", "left").join(links, "node").select("unit", "n_links", F.coalesce("component", "node").alias("component")), "vector-groups")
+    else:
+        raise RuntimeError(f"only {recall:.1%} of the links found after {PASSES} passes")
+    named = stored(members.join(links, "node").select("unit", "n_links", "component"), "vector-groups")
     return rows.join(named, "unit", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component_id")
     ).withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
