@@ -1,14 +1,15 @@
 """Replace personal data in texts by surrogates of the same kind and form.
 
 An entity keeps one surrogate in the whole corpus, however it is spelled, so
-texts stay coherent; two entities never share one, and no surrogate is itself an
+texts stay coherent; persons of one family name share its surrogate, and a name
+found once is replaced wherever its text repeats it. Two entities never share one, and no surrogate is itself an
 entity of the corpus. Surrogates come from a keyed hash: without the key they
 cannot be recomputed from guessed originals.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickbars.llm.storage import stored, table
@@ -19,7 +20,7 @@ KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9A-Za-z])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])",
+    "phone": r"(?<![0-9A-Za-z])(?:(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}|\+[0-9](?:[ .()-]{0,2}[0-9]){7,14})(?![0-9A-Za-z])",
     "number": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
     "person": rf"(?<!\p{{L}})(?:{TITLES['m']}|{TITLES['f']})\.? \p{{Lu}}\p{{L}}{{1,30}}+(?: \p{{Lu}}\p{{L}}{{1,30}}+)?",
 }
@@ -59,15 +60,31 @@ def _shaped(digest: Column, text: Column) -> Column:
                                     .when(c.rlike("[0-9]"), _number(digest, i * 5, 10).cast("string")).otherwise(c)), "")
 
 
-def _person(digest: Column, entity: Column) -> Column:
-    """`gender script words` gives a family name, with a given name before it if there were two words."""
-    part = F.split(entity, " ")
-    made = F.lit(None).cast("string")
+def _family(digest: Column, entity: Column) -> Column:
+    """A family name in the script that the entity `- script name` tells."""
+    latin, cyrillic = (F.initcap(F.concat(*[_pick(SYLLABLES[script], digest, 8 * i) for i in range(1, 5)])) for script in ("latin", "cyrillic"))
+    return F.when(F.split(entity, " ")[1] == "cyrillic", cyrillic).otherwise(latin)
+
+
+def _family_of(person: Column) -> Column:
+    """The entity `- script name` of the family name in `gender script words`."""
+    part = F.split(person, " ")
+    return F.concat_ws(" ", F.lit("-"), part[1], F.element_at(part, -1))
+
+
+def full_names(people: DataFrame, families: DataFrame, key: str) -> DataFrame:
+    """(kind, entity, surrogate) for persons `gender script words`; namesakes by family get different given names."""
+    part, digest = F.split("entity", " "), F.sha2(F.concat_ws("|", F.lit(key), "family"), 256)
+    order = Window.partitionBy("family", part[0], F.size(part)).orderBy(F.sha2(F.concat_ws("|", F.lit(key), "entity"), 256))
+    at, given = F.col("at"), F.lit(None).cast("string")
     for (script, gender), names in GIVEN.items():
-        family = F.initcap(F.concat(*[_pick(SYLLABLES[script], digest, 8 * i) for i in range(1, 5)]))
-        full = F.when(F.size(part) > 3, F.concat_ws(" ", _pick(names, digest, 0), family)).otherwise(family)
-        made = F.when((part[0] == gender) & (part[1] == script), full).otherwise(made)
-    return made
+        words = names.split()
+        name = F.element_at(F.array(*map(F.lit, words)), ((at + _number(digest, F.lit(0), len(words))) % len(words) + 1).cast("int"))
+        more = F.when(at >= len(words), F.translate(F.hex(F.floor(at / len(words))), "0123456789ABCDEF", "abcdefghijklmnop")).otherwise("")
+        given = F.when((part[0] == gender) & (part[1] == script), F.concat(name, more)).otherwise(given)
+    named = people.withColumn("family", _family_of(F.col("entity"))).withColumn("at", F.row_number().over(order) - 1)
+    families = families.where("kind = 'person'").select(F.col("entity").alias("family"), "surrogate")
+    return named.join(families, "family").select("kind", "entity", F.when(F.size(part) > 3, F.concat_ws(" ", given, "surrogate")).otherwise(F.col("surrogate")).alias("surrogate"))
 
 
 def _proposed(key: str) -> Column:
@@ -78,7 +95,7 @@ def _proposed(key: str) -> Column:
     return (
         F.when(kind == "email", F.concat(_shaped(digest, F.substring_index(entity, "@", 1)), longer, F.lit("@example."), _pick("com net org", digest, 50)))
         .when(kind == "address", F.concat_ws(".", *[_number(digest, F.lit(9 * i), 254) + 1 for i in range(4)]))
-        .when(kind == "person", F.concat(_person(digest, entity), F.translate(longer, "0123456789", "ghijklmnop")))
+        .when(kind == "person", F.concat(_family(digest, entity), F.translate(longer, "0123456789", "ghijklmnop")))
         .otherwise(_digits(digest, entity, kind))
     )
 
@@ -122,20 +139,30 @@ def with_surrogates(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
     """(id_col, text_col, n_replaced) for every row of `docs`, personal data replaced.
 
     Finds e-mail and network addresses, card, phone and identity numbers, and
-    names after a title. Null texts stay null and texts without personal data
+    names after a title, with their other mentions in the same text. Null texts stay null and texts without personal data
     stay as they are, with `n_replaced` 0. Repeated rows stay, with the same surrogates.
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     found = stored(docs.select("doc", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))).alias("value")).distinct(), "personal-data")
     kind, entity = _entity(F.col("value"))
     values = stored(found.select("value").distinct().select("value", kind.alias("kind"), entity.alias("entity")).where("kind is not null"), "personal-values")
-    surrogates = assigned(values.select("kind", "entity").distinct(), key)
-    made = stored(
-        values.join(surrogates, ["kind", "entity"]).select("value", _replacement(F.col("value"), F.col("kind"), F.col("surrogate")).alias("new")), "replacements"
-    )
-    by_doc = stored(found.join(made, "value").groupBy("doc").agg(F.map_from_entries(F.collect_list(F.struct("value", "new"))).alias("new")), "document-replacements")
-    hits = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    put = F.zip_with(F.split("text", ANY, -1), hits, lambda gap, hit: F.concat(gap, F.coalesce(F.try_element_at("new", hit), hit, F.lit(""))))
+    entities = values.select("kind", "entity").distinct()
+    people = entities.where("kind = 'person'")
+    single = stored(assigned(entities.where("kind <> 'person'").unionByName(people.select("kind", _family_of(F.col("entity")).alias("entity")).distinct()), key), "single-surrogates")
+    surrogates = single.where("kind <> 'person'").unionByName(full_names(people, single, key))
+    made = values.join(surrogates, ["kind", "entity"]).select("value", "kind", _replacement(F.col("value"), F.col("kind"), F.col("surrogate")).alias("new"))
+    bare = lambda c: F.regexp_replace(c, r"^\p{L}+\.? ", "")
+    pair = lambda old, new, name: F.struct(old.alias("value"), new.alias("new"), F.lit(name).alias("name"))
+    whole = pair(F.col("value"), F.col("new"), False)
+    old, new = F.split(bare("value"), " "), F.split(bare("new"), " ")
+    mentions = F.array(whole, pair(bare("value"), bare("new"), True), pair(old[0], new[0], True), pair(F.element_at(old, -1), F.element_at(new, -1), True))
+    made = stored(made.select("value", F.when(F.col("kind") == "person", mentions).otherwise(F.array(whole)).alias("pairs")), "replacements")
+    pairs = found.join(made, "value").select("doc", F.inline("pairs")).groupBy("doc", "value", "name").agg(F.min("new").alias("new"))
+    names = F.array_join(F.sort_array(F.collect_list(F.when(F.col("name"), F.col("value"))), asc=False), "|")  # longer names first
+    by_doc = stored(pairs.groupBy("doc").agg(F.map_from_entries(F.collect_list(F.struct("value", "new"))).alias("new"), names.alias("names")), "document-replacements")
+    pattern = F.when(F.col("names") > "", F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), "names", F.lit(r")(?!\p{L})"))).otherwise(ANY)
+    hits = F.regexp_extract_all("text", pattern, F.lit(0))
+    put = F.zip_with(F.split("text", pattern, -1), hits, lambda gap, hit: F.concat(gap, F.coalesce(F.try_element_at("new", hit), hit, F.lit(""))))
     holds = F.regexp_like(F.coalesce("text", F.lit("")), F.lit(ANY))  # texts without personal data need no join
     changed = docs.where(holds).join(by_doc.withColumnRenamed("doc", "in_doc"), F.col("doc").eqNullSafe(F.col("in_doc")), "left").select(
         F.col("doc").alias(id_col),
