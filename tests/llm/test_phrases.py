@@ -69,3 +69,10 @@ def test_clean_documents_stay_whole(spark):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted(clean, key=str)
     assert phrases.clean_of_benchmark(docs, table.limit(0)).count() == docs.count()
     assert phrases.clean_of_benchmark(docs.limit(0), table).count() == 0
+
+
+def test_greek_capitals_match_whatever_parts_the_words(spark):
+    greek = [f"{c}ΟΓΟΣ" for c in "ΑΒΓΔΕΖΗΘΙΚ"]
+    docs = spark.createDataFrame([(1, ".".join(greek))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(greek))], "item_id long, text string")
+    assert [(r.n_hit, r.item_ids) for r in phrases.benchmark_matches(docs, items).collect()] == [(10, ["7"])]

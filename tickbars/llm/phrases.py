@@ -48,16 +48,15 @@ def benchmark_phrases(items: DataFrame, item_col: str, text_col: str, size: int)
 def _term_places(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """(doc, term, at) for each word of `docs` that is in `terms`; `at` counts from 1.
 
-    Terms are compared in Unicode lower case, which is cheaper over whole
-    corpora and joins a few more words than A-Z lower case does, never fewer.
+    Only A-Z are lower-cased: Unicode rules for a capital sigma depend on what follows the word.
     """
-    tokens = docs.select("doc", F.posexplode(words(F.lower("text"))).alias("at", "word"))
+    tokens = docs.select("doc", F.posexplode(words(plain(F.col("text")))).alias("at", "word"))
     return tokens.join(terms, F.col("word") == F.col("term")).select("doc", "term", (F.col("at") + 1).alias("at"))
 
 
 def rarest_words(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """(phrase, rarest, rarest_at, next, next_at): the two words of each phrase that the corpus has least often."""
-    placed = phrases.select("phrase", F.posexplode(F.split(F.lower("phrase_text"), " ")).alias("at", "term"))
+    placed = phrases.select("phrase", F.posexplode(F.split("phrase_text", " ")).alias("at", "term"))
     terms = stored(placed.select("term").distinct(), "phrase-words")
     counts = stored(_term_places(docs, terms).groupBy("term").count(), "word-counts")
     firsts = placed.groupBy("phrase", "term").agg((F.min("at") + 1).alias("at"))
