@@ -1,7 +1,11 @@
+import base64
 import os
+import random
+import re
 
 import numpy as np
 import pytest
+import tiktoken
 
 from tests.llm.texts import documents, rows
 from tickbars.llm import tokens
@@ -29,3 +33,18 @@ def test_line_counts_add_up_to_the_whole_text(spark):
     assert tokens.line_tokens(docs.limit(0), path).count() == 0
     with pytest.raises(ValueError):
         tokens.line_tokens(docs, path, rule="none")
+
+
+def test_long_blank_runs(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANKS_FILE)
+    texts = [" " * 1_000_000, "a" + "\n" * 1_000_000 + " b", "\t " * 500_000 + "c"]
+    out = tokens.line_tokens(documents(spark, [(i, t, None, None, None) for i, t in enumerate(texts)]), path).collect()
+    assert all(r.n_tokens == sum(r.line_tokens) > 0 for r in out) and len(out) == 3
+
+    ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in open(path, "rb"))}
+    encoding = tiktoken.Encoding("ranks", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    monkeypatch.setattr(tokens, "LONG_BLANK", re.compile(tokens.LONG_BLANK.pattern.replace("10000", "3")))
+    rng = random.Random(1)
+    for _ in range(2000):
+        text = "".join(rng.choice(" \n\t  \x1c\x85 ab1!'s") for _ in range(rng.randint(0, 25)))
+        assert tokens.tokens_of(encoding, text) == encoding.encode_ordinary(text)

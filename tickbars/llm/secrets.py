@@ -8,6 +8,7 @@ every document.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -111,29 +112,37 @@ def candidates(index: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return lists.where(F.size("kinds") > 0)
 
 
-def matches(text: Column, rule: Rule) -> Column:
-    """Spans (start, end) of a rule's matches in code points, leftmost first, without those that are too short.
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with `value` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
-    The texts between matches give the places, as Spark's functions return matches without them.
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array of numbers from 0 up, by `combine`.
+
+    Totals of 1, 2, 4 and more neighbours are combined in turn, as growing an
+    array entry by entry would copy it each time.
+    """
+    before = lambda seen, step: F.concat(F.array_repeat(F.lit(0), step), F.slice(seen, F.lit(1), F.size(seen) - step))
+    doubled = lambda seen, step: F.when(step < F.size(seen), F.zip_with(seen, before(seen, step), combine)).otherwise(seen)
+    return F.aggregate(F.array(*[F.lit(1 << i) for i in range(31)]), values, doubled)
+
+
+def matches(text: Column, rule: Rule, length: Callable[[Column], Column] = F.length) -> Column:
+    """Spans (start, end) of a rule's matches, leftmost first, without those that are too short.
+
+    The texts between matches give the places, as Spark's functions return
+    matches without them. `length` is F.length for places in code points or
+    F.octet_length for places in bytes.
     """
-    pattern = F.lit(rule.pattern)
-    gaps = F.transform(F.split(text, rule.pattern, -1), lambda g: F.length(g))
     found = F.arrays_zip(
-        gaps.alias("gap"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda m: F.length(m)).alias("size"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), lambda m: F.length(m)).alias("part"),
-    )
-    none = F.array().cast("array<struct<start:int,end:int,part:int>>")
-    step = lambda seen, m: F.struct(
-        (seen["at"] + m["gap"] + F.coalesce(m["size"], F.lit(0))).alias("at"),
-        F.when(m["size"].isNull(), seen["spans"]).otherwise(
-            F.concat(seen["spans"], F.array(F.struct(
-                (seen["at"] + m["gap"]).alias("start"), (seen["at"] + m["gap"] + m["size"]).alias("end"), m["part"].alias("part")
-            )))
-        ).alias("spans"),
+        F.transform(F.split(text, rule.pattern, -1), length).alias("gap"),
+        F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), length).alias("size"),
+        F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)), lambda m: F.length(m)).alias("part"),
     )
-    spans = F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda seen: seen["spans"])
-    return F.filter(spans, lambda s: s["part"] >= rule.least)
+    span = lambda m, end: F.struct((end - m["size"]).alias("start"), end.alias("end"), m["part"].alias("part"))
+    placed = lambda all_: F.zip_with(all_, running(F.transform(all_, lambda m: m["gap"] + m["size"]), lambda a, b: a + b), span)
+    return F.filter(_bound(F.filter(found, lambda m: m["size"].isNotNull()), placed), lambda s: s["part"] >= rule.least)
 
 
 def _labelled(spans: Column, rank: int, kind: str) -> Column:
@@ -142,11 +151,13 @@ def _labelled(spans: Column, rank: int, kind: str) -> Column:
     ))
 
 
-def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def secret_spans(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES, length: Callable[[Column], Column] = F.length,
+) -> DataFrame:
     """`docs` with a column `secrets`: an array of (start, rank, end, kind), by start, then in the rules' order.
 
-    Places count code points, the end is exclusive. Null and empty texts have
-    none. All columns and repeated rows of `docs` stay; an own column `secrets` is replaced.
+    Places count code points, or bytes if `length` is F.octet_length; the end is
+    exclusive. Null and empty texts have none. All columns and repeated rows of `docs` stay; an own column `secrets` is replaced.
     """
     asked = {t for rule in rules for clause in mandatory_trigrams(rule.pattern) for way in clause for t in way}
     docs = docs.drop("secrets")
@@ -157,7 +168,7 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     parts = []
     for rank, rule in enumerate(rules):
         worth = F.array_contains("secret_kinds", rule.kind) if mandatory_trigrams(rule.pattern) else F.lit(True)
-        spans = F.when(worth & F.regexp_like(text, F.lit(rule.pattern)), matches(text, rule))
+        spans = F.when(worth & F.regexp_like(text, F.lit(rule.pattern)), matches(text, rule, length))
         parts.append(F.coalesce(_labelled(spans, rank, rule.kind), F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")))
     return joined.withColumn("secrets", F.sort_array(F.concat(*parts))).drop("secret_doc", "secret_kinds")
 
@@ -176,15 +187,17 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def masked_documents(docs: DataFrame) -> DataFrame:
     """`docs` with every secret replaced by MASK, and `n_chars` counted anew where a text changed."""
-    found = secret_spans(docs)
-    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    step = lambda seen, s: F.struct(
-        F.greatest(seen["at"], s["end"]).alias("at"),
-        F.when(s["start"] >= seen["at"], F.concat(seen["text"], F.substring("text", seen["at"] + 1, s["start"] - seen["at"]), F.lit(MASK)))
-        .otherwise(seen["text"]).alias("text"),
-    )
-    rest = lambda seen: F.concat(seen["text"], F.substring("text", seen["at"] + 1, F.length("text")))
+    found = secret_spans(docs, length=F.octet_length)
     hit = F.size("secrets") > 0
-    masked = found.withColumn("masked", F.when(hit, F.aggregate("secrets", nothing, step, rest)).otherwise(F.col("text")))
+    reached = running(F.transform("secrets", lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    part = lambda raw, start, end: F.substring(raw, start + 1, end - start).cast("string")
+
+    def masked_text(raw: Column) -> Column:
+        masked = lambda s, at: F.when(s["start"] >= at, F.concat(part(raw, at, s["start"]), F.lit(MASK))).otherwise("")
+        before = lambda ends: F.concat(F.array(F.lit(0)), F.slice(ends, F.lit(1), F.size(ends) - 1))
+        joined = lambda ends: F.concat(F.array_join(F.zip_with("secrets", before(ends), masked), ""), part(raw, F.element_at(ends, -1), F.octet_length(raw)))
+        return _bound(reached, joined)
+
+    masked = found.withColumn("masked", F.when(hit, _bound(F.col("text").cast("binary"), masked_text)).otherwise(F.col("text")))
     counted = F.when(hit, F.length("masked").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", counted).withColumn("text", F.col("masked")).select(*docs.columns)

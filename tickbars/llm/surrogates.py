@@ -157,7 +157,9 @@ def with_surrogates(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
     old, new = F.split(bare("value"), " "), F.split(bare("new"), " ")
     mentions = F.array(whole, pair(bare("value"), bare("new"), True), pair(old[0], new[0], True), pair(F.element_at(old, -1), F.element_at(new, -1), True))
     made = stored(made.select("value", F.when(F.col("kind") == "person", mentions).otherwise(F.array(whole)).alias("pairs")), "replacements")
-    pairs = found.join(made, "value").select("doc", F.inline("pairs")).groupBy("doc", "value", "name").agg(F.min("new").alias("new"))
+    pairs = found.join(made, "value").select("doc", F.inline("pairs")).groupBy("doc", "value").agg(
+        F.min_by("new", F.struct("name", "new")).alias("new"), F.bool_or("name").alias("name")  # a name can also be a title with another name
+    )
     names = F.array_join(F.sort_array(F.collect_list(F.when(F.col("name"), F.col("value"))), asc=False), "|")  # longer names first
     by_doc = stored(pairs.groupBy("doc").agg(F.map_from_entries(F.collect_list(F.struct("value", "new"))).alias("new"), names.alias("names")), "document-replacements")
     pattern = F.when(F.col("names") > "", F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), "names", F.lit(r")(?!\p{L})"))).otherwise(ANY)

@@ -8,6 +8,7 @@ one section by a stated rule.
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,22 @@ from tickbars.llm.storage import table
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first", "last", "most")
+#: Blank runs that the tokenizer's own pattern would fail on if they grew much longer.
+LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
+
+def tokens_of(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text of any length.
+
+    SPLIT_PATTERN makes one piece of a blank run, less its last character if
+    other text follows. Long runs are cut out in the same way and encoded alone.
+    """
+    found, at = [], 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        found += encoding.encode_ordinary(text[at: run.start()]) + encoding._encode_single_piece(text[run.start(): end])
+        at = end
+    return found + encoding.encode_ordinary(text[at:])
 
 
 def token_sections(sizes: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: str) -> np.ndarray:
@@ -79,7 +96,7 @@ def line_tokens(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_c
         for texts in batches:
             rows = []
             for text in texts:
-                sizes = size_of[encoding.encode_ordinary(text or "")]
+                sizes = size_of[tokens_of(encoding, text or "")]
                 starts, ends = line_spans((text or "").encode())
                 rows.append((len(sizes), np.bincount(token_sections(sizes, starts, ends, rule), minlength=len(starts)).astype(np.int32)))
             yield pd.DataFrame(rows, columns=["n_tokens", "line_tokens"])
