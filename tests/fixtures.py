@@ -12,21 +12,28 @@ from pyspark.sql import SparkSession
 T_MS = 1710498600000
 T = dt.datetime(2024, 3, 15, 10, 30, 0)
 
+# The listings that lookups have to get right.
 DIRECTORY = [
-    ("QRLA", "Quorla"),
-    ("ZEVO", "Zevora (Zevo)"),
-    ("NUBLO", "Nublo (Nimbus)"),
-    ("TARQ", "Tarquin"),
+    # Two share classes of one company.
+    ("HALM.A", "Halm Group"),
+    ("HALM.B", "Halm Group"),
+    # Letters outside ASCII.
+    ("ZDAR", "Žďárské sklárny"),
+    # Listed twice: the first name by alphabet counts.
+    ("KELP", "Kelp Foods plc"),
+    ("KELP", "Kelp Foods"),
+    # Never trades.
+    ("IDLE", "Idle Mills"),
 ]
 
 # Six frames on one topic partition, offsets 0 to 5 (made up for the test).
 FRAMES = [
     '{"type":"ping"}',
-    '{"type":"trade","data":[{"p":100.0,"s":"QRLA","t":1710498600000,"v":10},{"p":104.0,"s":"QRLA","t":1710498601500,"v":20},{"p":50.0,"s":"WEXI","t":1710498602000,"v":0}]}',
-    '{"type":"trade","data":[{"p":102.0,"s":"QRLA","t":1710498604999,"v":10},{"p":98.0,"s":"QRLA","t":1710498603000,"v":60}]}',
+    '{"type":"trade","data":[{"p":100.0,"s":"HALM.B","t":1710498600000,"v":10},{"p":104.0,"s":"HALM.B","t":1710498601500,"v":20},{"p":50.0,"s":"UNLI","t":1710498602000,"v":0}]}',
+    '{"type":"trade","data":[{"p":102.0,"s":"HALM.B","t":1710498604999,"v":10},{"p":98.0,"s":"HALM.B","t":1710498603000,"v":60}]}',
     '{"type":"trade","data":[]}',
-    '{"type":"trade","data":[{"p":103.0,"s":"QRLA","t":1710498605000,"v":5},{"p":105.0,"s":"QRLA","t":1710498605000,"v":15}]}',
-    '{"type":"trade","data":[{"p":200.0,"s":"ZEVO","t":1710498616000,"v":1},{"p":200.0,"s":"ZEVO","t":1710498616000,"v":1}]}',
+    '{"type":"trade","data":[{"p":103.0,"s":"HALM.B","t":1710498605000,"v":5},{"p":105.0,"s":"HALM.B","t":1710498605000,"v":15}]}',
+    '{"type":"trade","data":[{"p":200.0,"s":"KELP","t":1710498616000,"v":1},{"p":200.0,"s":"KELP","t":1710498616000,"v":1}]}',
 ]
 
 TOPIC_DDL = (

@@ -54,3 +54,11 @@ def test_enrichment_by_join_keeps_copies_and_empty_arrays(spark, monkeypatch):
     by_join = rows_of_spark(symbols.enrich_envelopes(parsed, directory))
     assert_same_rows(by_join, by_map, "copies")
     assert len(by_join) == 4
+
+
+def test_enrichment_finds_every_listed_symbol(spark):
+    directory = spark.range(3000).selectExpr("concat('S', id) AS symbol", "concat('Company ', id) AS company")
+    trades = spark.range(0, 4000, 7).selectExpr("id", "array(named_struct('c', CAST(NULL AS array<string>), 'p', 1D, 's', concat('S', id), 't', 1L, 'v', 1L, 'company', 'old')) AS trades")
+    got = {r.id: r.trades[0].company for r in symbols.enrich_envelopes(trades, directory).collect()}
+    assert got == {i: f"Company {i}" if i < 3000 else "Unknown" for i in range(0, 4000, 7)}
+    assert {r.trades[0].company for r in symbols.enrich_envelopes(trades, directory.limit(0)).collect()} == {"Unknown"}

@@ -35,17 +35,17 @@ def test_frame_counts(spark, frames_folder):
 def test_five_second_bars(spark, frames_folder):
     got = _bars(PB.bars_5s(spark, frames_folder))
     assert got == {
-        ("QRLA", "10:30:00"): ("Quorla", 100.0, 102.0, 104.0, 98.0, 101.0, 100, 99.8),
-        ("QRLA", "10:30:05"): ("Quorla", 103.0, 105.0, 105.0, 103.0, 104.0, 20, 104.5),
-        ("ZEVO", "10:30:15"): ("Zevora (Zevo)", 200.0, 200.0, 200.0, 200.0, 200.0, 2, 200.0),
-        ("WEXI", "10:30:00"): ("Unknown", 50.0, 50.0, 50.0, 50.0, 50.0, 0, None),
+        ("HALM.B", "10:30:00"): ("Halm Group", 100.0, 102.0, 104.0, 98.0, 101.0, 100, 99.8),
+        ("HALM.B", "10:30:05"): ("Halm Group", 103.0, 105.0, 105.0, 103.0, 104.0, 20, 104.5),
+        ("KELP", "10:30:15"): ("Kelp Foods", 200.0, 200.0, 200.0, 200.0, 200.0, 2, 200.0),
+        ("UNLI", "10:30:00"): ("Unknown", 50.0, 50.0, 50.0, 50.0, 50.0, 0, None),
     }
 
 
 def test_arrival_order_closes_on_the_last_arrival(spark, frames_folder):
     got = _bars(PB.bars_arrival_order(spark, frames_folder))
-    assert got[("QRLA", "10:30:00")][2] == 98.0
-    assert got[("QRLA", "10:30:00")][1] == 100.0
+    assert got[("HALM.B", "10:30:00")][2] == 98.0
+    assert got[("HALM.B", "10:30:00")][1] == 100.0
 
 
 @pytest.mark.parametrize(
@@ -111,6 +111,17 @@ def test_irregular_trade_counts(irregular):
     assert got == {i: n for i, (*_, n) in enumerate(IRREGULAR)}
 
 
+def test_mistyped_text_fields_are_malformed(spark):
+    # Irregular frames, made up for the test.
+    frames = {
+        '{"type":5,"data":[]}': True, '{"data":[{"s":7}]}': True, '{"data":[{"s":"A"},{"s":{"a":1}}]}': True, '{"data":[{"s":"A","company":true}]}': True,
+        '{"data":[{"s":"A","c":["1",2]}]}': True, '{"data":[{"s":"A","c":["1",null],"company":null}]}': False, '{"data":[{"s":"A","c":[]}]}': False,
+        '{"type":"trade","data":[{"s":"A","x":{"s":7}}]}': False, '{"type" : "\\"s\\":7", "data" : []}': False, '{"type":null,"data":[{"s":"7","c":null}]}': False,
+    }
+    records = spark.createDataFrame(topic_rows(list(frames)), "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT")
+    assert [r.malformed for r in fr.envelope_decode(records).orderBy("offset").collect()] == list(frames.values())
+
+
 def test_mistyped_fields_are_null_and_trades_kept(irregular):
     ticks = fr.decode_ticks(irregular).orderBy("offset", "position").collect()
     by_key = {(t.offset, t.position): t for t in ticks}
@@ -140,6 +151,16 @@ def test_company_lookup_never_drops_or_repeats(spark, frames_folder):
     assert looked.where(F.col("company") == "Unknown").count() == 1
 
 
+def test_companies_of_every_kind_of_listing(spark, tmp_path):
+    symbols = ["HALM.A", "HALM.B", "ZDAR", "KELP", "kelp", "HALM"]
+    frames = ['{"data":[{"p":1,"s":"%s","t":1710498600000,"v":1}]}' % s for s in symbols]
+    folder = write_folder(spark, str(tmp_path), topic_rows(frames), DIRECTORY)
+    names = ["Halm Group", "Halm Group", "Žďárské sklárny", "Kelp Foods", "Unknown", "Unknown"]
+    assert [r.company for r in PD.company_lookup(spark, folder).orderBy("offset").collect()] == names
+    enriched = PD.envelope_enrich(spark, folder).orderBy("offset").collect()
+    assert [t.company for r in enriched for t in r.trades] == names
+
+
 def test_processing_time_is_opt_in(spark, frames_folder):
     ticks = PD.decode_ticks(spark, frames_folder)
     assert "processing_time" not in ticks.columns

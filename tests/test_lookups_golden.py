@@ -27,7 +27,7 @@ def _bar(symbol, t, price=1.0, volume=10):
 
 @pytest.fixture()
 def bars(spark):
-    rows = [_bar("QRLA", t) for t in TIMES.values()] + [_bar("ZEVO", TIMES["d"])]
+    rows = [_bar("HALM.A", t) for t in TIMES.values()] + [_bar("KELP", TIMES["d"])]
     return spark.createDataFrame(rows, BAR_DDL)
 
 
@@ -37,26 +37,26 @@ def _names(df):
 
 
 def test_latest_default_and_limit(bars):
-    assert _names(L.latest_bars(bars, "QRLA")) == ["e", "d", "c", "b", "a"]
-    assert _names(L.latest_bars(bars, "QRLA", 2)) == ["e", "d"]
-    for symbol, limit in (("QRLA", 0), ("aapl", 10), ("x' OR '1'='1", 10)):
+    assert _names(L.latest_bars(bars, "HALM.A")) == ["e", "d", "c", "b", "a"]
+    assert _names(L.latest_bars(bars, "HALM.A", 2)) == ["e", "d"]
+    for symbol, limit in (("HALM.A", 0), ("halm.a", 10), ("x' OR '1'='1", 10)):
         assert L.latest_bars(bars, symbol, limit).count() == 0
 
 
 def test_between_midnights(bars):
-    assert _names(L.bars_between(bars, "QRLA", "2024-03-01", "2024-03-15")) == ["c", "b"]
-    assert _names(L.bars_between(bars, "QRLA", "2024-03-01", "2024-03-15", whole_end_day=True)) == ["d", "c", "b"]
-    assert L.bars_between(bars, "QRLA", "2024-03-16", "2024-03-01").count() == 0
+    assert _names(L.bars_between(bars, "HALM.A", "2024-03-01", "2024-03-15")) == ["c", "b"]
+    assert _names(L.bars_between(bars, "HALM.A", "2024-03-01", "2024-03-15", whole_end_day=True)) == ["d", "c", "b"]
+    assert L.bars_between(bars, "HALM.A", "2024-03-16", "2024-03-01").count() == 0
 
 
 @pytest.mark.parametrize(
     "call",
     [
         lambda b: L.latest_bars(b, ""),
-        lambda b: L.latest_bars(b, "QRLA", -1),
-        lambda b: L.bars_between(b, "QRLA", None, "2024-03-15"),
-        lambda b: L.bars_between(b, "QRLA", "2024-3-1", "2024-03-15"),
-        lambda b: L.bars_between(b, "QRLA", "2024-03-01", "2024-02-30"),
+        lambda b: L.latest_bars(b, "HALM.A", -1),
+        lambda b: L.bars_between(b, "HALM.A", None, "2024-03-15"),
+        lambda b: L.bars_between(b, "HALM.A", "2024-3-1", "2024-03-15"),
+        lambda b: L.bars_between(b, "HALM.A", "2024-03-01", "2024-02-30"),
     ],
 )
 def test_bad_arguments_raise(bars, call):
@@ -68,15 +68,15 @@ def test_upsert_replaces_adds_and_is_idempotent(spark, bars, tmp_path):
     table = BarTable(spark, str(tmp_path / "bars"))
     table.load(bars)
     changed = spark.createDataFrame(
-        [_bar("QRLA", TIMES["d"], price=2.0, volume=99), _bar("QRLA", dt.datetime(2024, 3, 16, 0, 0, 5))], BAR_DDL
+        [_bar("HALM.A", TIMES["d"], price=2.0, volume=99), _bar("HALM.A", dt.datetime(2024, 3, 16, 0, 0, 5))], BAR_DDL
     )
     table.merge(changed)
     first = sorted(table.bars().collect())
     assert len(first) == 7
-    d = [r for r in first if r.symbol == "QRLA" and r.trade_time == TIMES["d"]][0]
+    d = [r for r in first if r.symbol == "HALM.A" and r.trade_time == TIMES["d"]][0]
     assert d.total_volume == 99
-    meta = [r for r in first if r.symbol == "ZEVO"][0]
-    assert meta.total_volume == 10
+    kelp = [r for r in first if r.symbol == "KELP"][0]
+    assert kelp.total_volume == 10
     table.merge(changed)
     assert sorted(table.bars().collect()) == first
 
@@ -85,7 +85,7 @@ def test_upsert_with_a_repeated_key_fails_and_changes_nothing(spark, bars, tmp_p
     table = BarTable(spark, str(tmp_path / "bars"))
     table.load(bars)
     before = sorted(table.bars().collect())
-    twice = spark.createDataFrame([_bar("QRLA", TIMES["d"], 3.0), _bar("QRLA", TIMES["d"], 4.0)], BAR_DDL)
+    twice = spark.createDataFrame([_bar("HALM.A", TIMES["d"], 3.0), _bar("HALM.A", TIMES["d"], 4.0)], BAR_DDL)
     with pytest.raises(Exception):
         table.merge(twice)
     assert sorted(table.bars().collect()) == before
@@ -110,7 +110,7 @@ def test_merge_of_new_keys_appends_without_rewriting(spark, bars, tmp_path):
     table = BarTable(spark, str(tmp_path / "bars"))
     table.load(bars)
     before = _files(str(tmp_path / "bars"))
-    fresh = spark.createDataFrame([_bar("QRLA", dt.datetime(2024, 3, 15, 10, 30, 5))], BAR_DDL)
+    fresh = spark.createDataFrame([_bar("HALM.A", dt.datetime(2024, 3, 15, 10, 30, 5))], BAR_DDL)
     table.merge(fresh)
     assert before <= _files(str(tmp_path / "bars"))
     assert table.bars().count() == 7
@@ -120,7 +120,7 @@ def test_merge_of_a_stored_key_rewrites_its_date(spark, bars, tmp_path):
     table = BarTable(spark, str(tmp_path / "bars"))
     table.load(bars)
     before = _files(str(tmp_path / "bars" / "trade_date=2024-03-15"))
-    table.merge(spark.createDataFrame([_bar("QRLA", TIMES["d"], price=5.0)], BAR_DDL))
+    table.merge(spark.createDataFrame([_bar("HALM.A", TIMES["d"], price=5.0)], BAR_DDL))
     after = _files(str(tmp_path / "bars" / "trade_date=2024-03-15"))
     assert not (before & after)
     assert table.bars().count() == 6
@@ -136,14 +136,14 @@ def test_batch_lookups_on_edge_requests(spark, bars):
     now = dt.datetime(2024, 3, 20)
     requests = spark.createDataFrame(
         [
-            (1, now, "by_date", "QRLA", None, "2024-03-15", "2024-03-15"),
-            (2, now, "by_date", "QRLA", None, "2024-03-16", "2024-03-15"),
-            (3, now, "by_date", "QRLA", None, "2024-03-01", "2024-03-15"),
-            (4, now, "by_symbol", "QRLA", "0", None, None),
-            (5, now, "by_symbol", "QRLA", "99", None, None),
-            (6, now, "by_symbol", "QRLA", None, None, None),
-            (7, now, "by_symbol", "aapl", "3", None, None),
-            (8, now, "by_symbol", "ZEVO", "2", None, None),
+            (1, now, "by_date", "HALM.A", None, "2024-03-15", "2024-03-15"),
+            (2, now, "by_date", "HALM.A", None, "2024-03-16", "2024-03-15"),
+            (3, now, "by_date", "HALM.A", None, "2024-03-01", "2024-03-15"),
+            (4, now, "by_symbol", "HALM.A", "0", None, None),
+            (5, now, "by_symbol", "HALM.A", "99", None, None),
+            (6, now, "by_symbol", "HALM.A", None, None, None),
+            (7, now, "by_symbol", "halm.a", "3", None, None),
+            (8, now, "by_symbol", "KELP", "2", None, None),
         ],
         REQUEST_DDL,
     )

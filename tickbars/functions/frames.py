@@ -115,9 +115,27 @@ def frame_status(keys: Column, reason: Column) -> Column:
     )
 
 
-def is_malformed(keys: Column, envelope: Column) -> Column:
+# A text field followed by something else than a text or null, or codes with such an element. Texts
+# that merely look so match too, so a match only says that the types are worth a look.
+_MAYBE_MISTYPED = r'"(?:type|s|company)"\s*+:\s*+[^"n]|"c"\s*+:\s*+\[(?:[\s,]|"(?:[^"\\]|\\.)*+"|null)*+[^\]]'
+
+
+def has_mistyped_text(text: Column) -> Column:
+    """True when a text field of the envelope holds a number, boolean, object or array.
+
+    The typed parse turns such values into text without a complaint.
+    """
+    wrong = lambda value, *right: F.coalesce(~F.schema_of_variant(value).isin("VOID", *right), F.lit(False))
+    whole = F.try_parse_json(text)
+    trades = F.try_variant_get(whole, "$.data", "array<struct<s:variant,company:variant,c:variant>>")
+    in_trade = lambda t: wrong(t["s"], "STRING") | wrong(t["company"], "STRING") | wrong(t["c"], "ARRAY<STRING>", "ARRAY<VOID>")
+    mistyped = wrong(F.try_variant_get(whole, "$.type", "variant"), "STRING") | F.coalesce(F.exists(trades, in_trade), F.lit(False))
+    return F.when(F.regexp_like(text, F.lit(_MAYBE_MISTYPED)), mistyped).otherwise(F.lit(False))
+
+
+def is_malformed(text: Column, keys: Column, envelope: Column) -> Column:
     """True when the text is not a JSON object or a field does not fit the schema."""
-    return keys.isNull() | envelope.isNull() | envelope.getField(schemas.CORRUPT_FIELD).isNotNull()
+    return keys.isNull() | envelope.isNull() | envelope.getField(schemas.CORRUPT_FIELD).isNotNull() | has_mistyped_text(text)
 
 
 def typed_trade(trade: Column) -> Column:

@@ -65,7 +65,7 @@ def envelope_decode(records: DataFrame, *carry: str) -> DataFrame:
         *carry,
         F.when(F.col(KEYS).isNotNull(), F.col(ENVELOPE).getField("type")).alias("type"),
         trade_count().alias("n_trades"),
-        fx.is_malformed(F.col(KEYS), F.col(ENVELOPE)).alias("malformed"),
+        fx.is_malformed(F.col("_text"), F.col(KEYS), F.col(ENVELOPE)).alias("malformed"),
     )
 
 

@@ -1,5 +1,9 @@
 """Symbol directory lookups: company tagging, watchlists and envelope enrichment."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +13,7 @@ from tickbars.operators.joins import fits, small_side
 UNKNOWN = "Unknown"
 
 # Upper bound on directory rows for attaching the directory to each envelope
-# as one map value; beyond it enrichment explodes, joins and regroups.
+# as one value; beyond it enrichment explodes, joins and regroups.
 MAX_MAP_ROWS = 200_000
 
 
@@ -39,27 +43,33 @@ def watchlist_filter(ticks: DataFrame, watchlist: DataFrame) -> DataFrame:
     return ticks.join(symbols, on="symbol", how="left_semi").select(*ticks.columns)
 
 
-def directory_map(directory: DataFrame) -> Column:
-    """The directory as one map value (symbol -> company), computed once per query."""
-    entries = unique_directory(directory).select(
-        F.map_from_entries(F.collect_list(F.struct("symbol", "company"))).alias("m")
-    )
-    return entries.scalar()
+def listed_companies(directory: DataFrame, default: str = UNKNOWN) -> Callable[[Column], Column]:
+    """A function from an array of symbols to the array of their companies, `default` where one is not listed.
+
+    Spark searches a map entry by entry and copies it with every row, so either
+    would make a lookup cost as much as the directory is long. The lookup
+    therefore runs on Arrow arrays, by hashing a whole batch of symbols at once.
+    """
+    rows = unique_directory(directory).toArrow()  # bounded by MAX_MAP_ROWS
+    symbols, companies = (rows[c].combine_chunks().cast(pa.string()) for c in ("symbol", "company"))
 
+    @F.arrow_udf("array<string>")
+    def companies_of(traded: pa.Array) -> pa.Array:
+        found = companies.take(pc.index_in(traded.flatten().cast(pa.string()), value_set=symbols))
+        ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(traded), 0))
+        offsets = pa.concat_arrays([pa.array([0], pa.int32()), ends.cast(pa.int32())])
+        return pa.ListArray.from_arrays(offsets, pc.fill_null(found, default), mask=traded.is_null())
 
-def enrich_trades(trades: Column, companies: Column, default: str = UNKNOWN) -> Column:
-    """Trade array with each element's company set from the map, keeping order and length."""
-    return F.transform(
+    return companies_of
+
+
+def enrich_trades(trades: Column, companies: Column) -> Column:
+    """Trade array with each element's company replaced by that of `companies` at its place."""
+    return F.zip_with(
         trades,
-        lambda t: F.when(t.isNull(), t).otherwise(
-            F.struct(
-                t.getField("c").alias("c"),
-                t.getField("p").alias("p"),
-                t.getField("s").alias("s"),
-                t.getField("t").alias("t"),
-                t.getField("v").alias("v"),
-                F.coalesce(F.try_element_at(companies, t.getField("s")), F.lit(default)).alias("company"),
-            )
+        companies,
+        lambda t, company: F.when(t.isNull(), t).otherwise(
+            F.struct(*[t.getField(c).alias(c) for c in ("c", "p", "s", "t", "v")], company.alias("company"))
         ),
     )
 
@@ -109,14 +119,12 @@ def enrich_envelopes(parsed: DataFrame, directory: DataFrame, default: str = UNK
     """Replace `trades` of parsed frames by their enriched copy.
 
     With a directory of bounded size the directory travels to every task as
-    one map and enrichment is a narrow projection; otherwise frames are
+    one value and enrichment is a narrow projection; otherwise frames are
     exploded, joined and regrouped.
     """
     if fits(directory, MAX_MAP_ROWS):
-        with_map = parsed.withColumn("_companies", directory_map(directory))
-        return with_map.withColumn("trades", enrich_trades(F.col("trades"), F.col("_companies"), default)).drop(
-            "_companies"
-        )
+        companies = listed_companies(directory, default)(F.col("trades.s"))
+        return parsed.withColumn("trades", enrich_trades(F.col("trades"), companies))
     return _enrich_by_join(parsed, directory, default)
 
 
