@@ -14,6 +14,7 @@ CASES = [
     ("bar_table_load", P.bar_table_load, P.BAR_TABLE_LOAD_SQL),
     ("trades_to_bars", P.trades_to_bars, P.TRADES_TO_BARS_SQL),
     ("bar_upsert_corrections", P.bar_upsert_corrections, P.BAR_UPSERT_CORRECTIONS_SQL),
+    ("bar_table_maintenance", P.bar_table_maintenance, P.BAR_TABLE_MAINTENANCE_SQL),
     ("bars_backfill_by_day", P.bars_backfill_by_day, P.BARS_BACKFILL_BY_DAY_SQL),
     ("replay_from_time", P.replay_from_time, P.REPLAY_FROM_TIME_SQL),
     ("tick_landing_table", P.tick_landing_table, P.TICK_LANDING_TABLE_SQL),

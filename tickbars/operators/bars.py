@@ -125,19 +125,21 @@ def aggregate_bars(
     width: str = "5 seconds",
     keys: tuple[str, ...] = ("symbol", "company"),
     order: Column | None = None,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Bars per `keys` and epoch-aligned window of `width` over event_time.
 
     `ticks` needs event_time, price, volume, the key columns and, unless an
     order column is given, partition, offset and position. Ticks with a null
-    event_time join no window. Output: keys, trade_time (window start) and the
-    bar measures, in bar column order.
+    event_time join no window. Output: keys, trade_time (window start), the
+    bar measures in bar column order and the `extra` aggregates by name.
     """
+    extra = extra or {}
     if order is None:
         order = event_order(F.col("event_time"), F.col("partition"), F.col("offset"), F.col("position"), width)
     timed = ticks.where(F.col("event_time").isNotNull()).withColumn(ORDER, order)
     grouped = timed.groupBy(*keys, F.window("event_time", width).alias("_window")).agg(
-        *bar_measures(F.col("price"), F.col("volume"), F.col(ORDER))
+        *bar_measures(F.col("price"), F.col("volume"), F.col(ORDER)), *[c.alias(name) for name, c in extra.items()]
     )
     return grouped.select(
         *keys,
@@ -147,19 +149,20 @@ def aggregate_bars(
         "high_price",
         "low_price",
         *finish_measures(),
+        *extra,
     )
 
 
 def listed_bars(
-    ticks: DataFrame, directory: DataFrame, width: str = "5 seconds", order: Column | None = None
+    ticks: DataFrame, directory: DataFrame, width: str = "5 seconds", order: Column | None = None, extra: dict[str, Column] | None = None
 ) -> DataFrame:
     """Bars per symbol and window, with companies from the directory.
 
     The company is looked up for finished bars: it is no part of a bar's key,
     so a renamed company never splits a bar, and it is not shuffled.
     """
-    bars = aggregate_bars(ticks, width, ("symbol",), order)
-    return company_lookup(bars.withColumn("company", F.lit(None).cast("string")), directory).select(*schemas.BAR_COLUMNS)
+    bars = aggregate_bars(ticks, width, ("symbol",), order, extra)
+    return company_lookup(bars.withColumn("company", F.lit(None).cast("string")), directory).select(*schemas.BAR_COLUMNS, *(extra or {}))
 
 
 def rollup_bars(bars: DataFrame, width: str = "1 minute") -> DataFrame:

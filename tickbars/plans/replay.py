@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.timecols import floor_micros, width_micros
-from tickbars.operators.bars import aggregate_bars
+from tickbars.operators.bars import listed_bars
 from tickbars.operators.frames import decode_ticks
 from tickbars.operators.joins import small_side
-from tickbars.operators.symbols import company_lookup
 from tickbars.plans.bars import bars_sql
 from tickbars.plans.decoding import TICKS_SQL
 from tickbars.session import shared_root
@@ -72,13 +71,15 @@ def live_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return with_watermarks(ticks.checkpoint(eager=True))
 
 
+def emitted_bars(live: DataFrame, directory: DataFrame) -> DataFrame:
+    """The bars that the live stream wrote for `live_ticks`: late ticks dropped, open windows withheld."""
+    bars = listed_bars(live.where(~F.col("late")), directory, WIDTH, extra={"last_mark": F.max("_final_wm")})
+    return bars.where(F.col("trade_time") + F.expr(f"INTERVAL {WIDTH}") <= F.col("last_mark")).drop("last_mark")
+
+
 def stream_live_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The bars the live 5-second-trigger stream emitted: late ticks dropped, open windows withheld."""
-    live = live_ticks(spark, folder)
-    listed = company_lookup(live.where(~F.col("late")), read_table(spark, folder, "symbol_directory"))
-    bars = aggregate_bars(listed, WIDTH)
-    final = live.agg(F.max("_final_wm")).scalar()
-    return bars.where(F.col("trade_time") + F.expr(f"INTERVAL {WIDTH}") <= final)
+    return emitted_bars(live_ticks(spark, folder), read_table(spark, folder, "symbol_directory"))
 
 
 def stream_late_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +97,7 @@ def stream_late_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for the live replay, used by tests.
 
-_LIVE_TICKS_SQL = f"""
+LIVE_TICKS_SQL = f"""
 WITH t AS (
   SELECT *, epoch_us(event_time) AS eus, epoch_us("timestamp") AS bus,
     epoch_us("timestamp") - ((epoch_us("timestamp") % 5000000) + 5000000) % 5000000 AS batch
@@ -112,15 +113,15 @@ FROM t JOIN w USING (batch)
 STREAM_LATE_TRADES_SQL = f"""
 SELECT partition, "offset", position, symbol, event_time, make_timestamp(batch) AS batch_start,
   make_timestamp(wm) AS watermark
-FROM ({_LIVE_TICKS_SQL}) WHERE end_us <= wm
+FROM ({LIVE_TICKS_SQL}) WHERE end_us <= wm
 """
 
 STREAM_LATE_COUNTS_SQL = f"""
 SELECT make_timestamp(batch) AS batch_start, count(*) AS ticks, count(*) FILTER (end_us <= wm) AS late_ticks
-FROM ({_LIVE_TICKS_SQL}) GROUP BY batch
+FROM ({LIVE_TICKS_SQL}) GROUP BY batch
 """
 
 STREAM_LIVE_REPLAY_SQL = "SELECT * FROM (" + bars_sql(5_000, ticks=f"""
 SELECT k.*, coalesce(d.company, 'Unknown') AS listed_company, eus // 1000 AS ms, bus AS broker_us
-FROM ({_LIVE_TICKS_SQL}) k LEFT JOIN symbol_directory d ON k.symbol = d.symbol WHERE end_us > wm
-""") + f""") WHERE epoch_us(trade_time) + 5000000 <= (SELECT max(final_wm) FROM ({_LIVE_TICKS_SQL}))"""
+FROM ({LIVE_TICKS_SQL}) k LEFT JOIN symbol_directory d ON k.symbol = d.symbol WHERE end_us > wm
+""") + f""") WHERE epoch_us(trade_time) + 5000000 <= (SELECT max(final_wm) FROM ({LIVE_TICKS_SQL}))"""

@@ -22,6 +22,7 @@ from tickbars.operators.symbols import company_lookup
 from tickbars.plans.bars import BARS_5S_SQL, bars_sql, LISTED_TICKS_SQL
 from tickbars.session import micros_timestamps, work_path
 from tickbars.sources.bar_table import BarTable
+from tickbars.sources.named_table import NamedBarTable
 from tickbars.sources.tables import read_table
 
 DEFAULT_REPLAY_START = dt.datetime(2029, 10, 1, 16, 0, 0, tzinfo=dt.timezone.utc)
@@ -119,6 +120,22 @@ def bar_upsert_corrections(spark: SparkSession, folder: str, path: str | None =
     return table.bars()
 
 
+def bar_table_maintenance(spark: SparkSession, folder: str, path: str | None = None, name: str | None = None) -> DataFrame:
+    """Load, correct and tidy a bar table that is read by name; returns what a reader finds there per date."""
+    path = path or work_path(spark, "named-bars")
+    table = NamedBarTable(spark, path, name or f"bars_{uuid.uuid4().hex[:12]}")
+    table.load(read_table(spark, folder, "bar_history"))
+    table.merge(apply_corrections(read_table(spark, folder, "bar_corrections")), check_keys=False)
+    table.compact()
+    return table.read().groupBy("trade_date").agg(
+        F.count("*").alias("bars"),
+        F.countDistinct("symbol").alias("symbols"),
+        F.min("trade_time").alias("first_time"),
+        F.max("trade_time").alias("last_time"),
+        F.sum("total_volume").alias("total_volume"),
+    )
+
+
 def tick_landing_table(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Land every decoded tick in a table partitioned by UTC event date; rejects to a quarantine."""
     root = path or work_path(spark, "tick-landing")
@@ -244,6 +261,12 @@ FROM (SELECT DISTINCT * FROM bar_corrections)
 QUALIFY row_number() OVER (PARTITION BY symbol, trade_time ORDER BY batch_id DESC) = 1
 """)
 
+BAR_TABLE_MAINTENANCE_SQL = f"""
+SELECT CAST(trade_time AS DATE) AS trade_date, count(*) AS bars, count(DISTINCT symbol) AS symbols,
+  min(trade_time) AS first_time, max(trade_time) AS last_time, CAST(sum(total_volume) AS BIGINT) AS total_volume
+FROM ({BAR_UPSERT_CORRECTIONS_SQL}) GROUP BY ALL
+"""
+
 REPLAY_FROM_TIME_SQL = merged_sql(
     "SELECT * FROM ("
     + bars_sql(5_000, ticks=LISTED_TICKS_SQL.replace(
