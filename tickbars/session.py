@@ -37,6 +37,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself wrote in this run."""
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 _TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 
 
