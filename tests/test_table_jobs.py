@@ -15,6 +15,7 @@ CASES = [
     ("trades_to_bars", P.trades_to_bars, P.TRADES_TO_BARS_SQL),
     ("bar_upsert_corrections", P.bar_upsert_corrections, P.BAR_UPSERT_CORRECTIONS_SQL),
     ("bar_table_maintenance", P.bar_table_maintenance, P.BAR_TABLE_MAINTENANCE_SQL),
+    ("minute_bars_refresh", P.minute_bars_refresh, P.MINUTE_BARS_REFRESH_SQL),
     ("bars_backfill_by_day", P.bars_backfill_by_day, P.BARS_BACKFILL_BY_DAY_SQL),
     ("replay_from_time", P.replay_from_time, P.REPLAY_FROM_TIME_SQL),
     ("tick_landing_table", P.tick_landing_table, P.TICK_LANDING_TABLE_SQL),
@@ -28,6 +29,16 @@ def test_job_matches_sql(spark, request, which, name, job, sql):
     assert_matches_sql(job(spark, folder), duck(folder), sql, label=f"{name}@{which}")
 
 
+def test_refreshed_minutes_equal_a_new_rollup(spark, sf01, scratch):
+    path = f"{scratch}/minutes"
+    redone = P.minute_bars_refresh(spark, sf01, path).count()
+    minutes = BarTable(spark, f"{path}/minutes").bars().drop("avg_price")
+    assert 0 < redone < minutes.count()
+    assert_matches_sql(minutes, duck(sf01), P.CORRECTED_MINUTES_SQL, label="minutes")
+    corrected = BarTable(spark, f"{path}/bars").bars()
+    assert P.changed_bars(corrected, corrected).count() == 0
+
+
 def test_merge_twice_changes_nothing(spark, sf01, scratch):
     path = f"{scratch}/merge-twice"
     first = rows_of_spark(P.trades_to_bars(spark, sf01, path=path))

@@ -9,17 +9,17 @@ import datetime as dt
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tickbars import schemas
 from tickbars.functions import frames as fx
-from tickbars.functions.timecols import utc_date
+from tickbars.functions.timecols import MICROS_PER_SECOND, floor_time, utc_date
 from tickbars.operators import frames as fr
-from tickbars.operators.bars import aggregate_bars
+from tickbars.operators.bars import aggregate_bars, rollup_bars
 from tickbars.operators.symbols import company_lookup
-from tickbars.plans.bars import BARS_5S_SQL, bars_sql, LISTED_TICKS_SQL
+from tickbars.plans.bars import BARS_5S_SQL, BARS_ROLLUP_1M_SQL, bars_sql, LISTED_TICKS_SQL
 from tickbars.session import micros_timestamps, work_path
 from tickbars.sources.bar_table import BarTable
 from tickbars.sources.named_table import NamedBarTable
@@ -136,6 +136,43 @@ def bar_table_maintenance(spark: SparkSession, folder: str, path: str | None = N
     )
 
 
+def changed_bars(stored: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The rows of `corrected` that are new in `stored` or differ from its row in any column."""
+    old = stored.select(*schemas.BAR_KEY, F.struct(*schemas.BAR_COLUMNS).alias("_old"))
+    same = F.col("_old").eqNullSafe(F.struct(*schemas.BAR_COLUMNS))
+    return corrected.join(old, schemas.BAR_KEY, "left").where(~same).select(*schemas.BAR_COLUMNS)
+
+
+def minute_bars_refresh(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Redo the stored one-minute bars whose 5-second bars a round of corrections changed; returns the redone bars.
+
+    Only the minutes of changed bars are read again from the corrected table.
+    They are kept beside the tables and then merged into the one-minute bars.
+    """
+    root = path or work_path(spark, "minute-bars")
+    stored, winners = read_table(spark, folder, "bar_history"), apply_corrections(read_table(spark, folder, "bar_corrections"))
+    minutes = BarTable(spark, f"{root}/minutes")
+    minutes.load(_minute_bars(stored))
+    changed = changed_bars(stored, winners).select("symbol", utc_minute(F.col("trade_time")).alias("minute")).distinct()
+    table = BarTable(spark, f"{root}/bars")
+    table.load(stored)
+    table.merge(winners, check_keys=False)
+    touched = table.bars().withColumn("minute", utc_minute(F.col("trade_time"))).join(changed, ["symbol", "minute"], "left_semi")
+    _minute_bars(touched).write.mode("errorifexists").parquet(f"{root}/redone")
+    redone = spark.read.parquet(f"{root}/redone")
+    minutes.merge(redone, check_keys=False)
+    return redone.drop("avg_price")
+
+
+def utc_minute(time: Column) -> Column:
+    return floor_time(time, 60 * MICROS_PER_SECOND)
+
+
+def _minute_bars(bars: DataFrame) -> DataFrame:
+    """One-minute bars in bar columns; stored bars do not tell their number of trades, so there is no mean price."""
+    return rollup_bars(bars, "1 minute").withColumn("avg_price", F.lit(None).cast("double"))
+
+
 def tick_landing_table(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Land every decoded tick in a table partitioned by UTC event date; rejects to a quarantine."""
     root = path or work_path(spark, "tick-landing")
@@ -267,6 +304,14 @@ SELECT CAST(trade_time AS DATE) AS trade_date, count(*) AS bars, count(DISTINCT
 FROM ({BAR_UPSERT_CORRECTIONS_SQL}) GROUP BY ALL
 """
 
+CORRECTED_MINUTES_SQL = BARS_ROLLUP_1M_SQL.replace("FROM bar_history", f"FROM ({BAR_UPSERT_CORRECTIONS_SQL})")
+
+MINUTE_BARS_REFRESH_SQL = f"""
+WITH changed AS (SELECT * FROM ({BAR_UPSERT_CORRECTIONS_SQL}) EXCEPT SELECT * FROM ({STORED_SQL}))
+SELECT m.* FROM ({CORRECTED_MINUTES_SQL}) m
+WHERE EXISTS (SELECT 1 FROM changed c WHERE c.symbol = m.symbol AND epoch_us(c.trade_time) // 60000000 = epoch_us(m.trade_time) // 60000000)
+"""
+
 REPLAY_FROM_TIME_SQL = merged_sql(
     "SELECT * FROM ("
     + bars_sql(5_000, ticks=LISTED_TICKS_SQL.replace(
