@@ -43,20 +43,25 @@ def remove_made(spark: SparkSession, path: str) -> None:
     made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
 
 
-_TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
+@contextlib.contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Give a session setting another value for the duration of the block.
+
+    A stream started in the block keeps the value, as it has a copy of the session's settings.
+    """
+    old = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
 
 
-@contextlib.contextmanager
 def micros_timestamps(spark: SparkSession):
-    """Write Parquet timestamps as TIMESTAMP_MICROS for the duration of the block.
+    """Write Parquet timestamps as TIMESTAMP_MICROS for the duration of a `with` block.
 
     Readers push time-range filters down into row groups of such columns;
     the legacy INT96 encoding gets no pushdown. The writer only follows the
-    session setting, so it is set for the block and restored after.
+    session setting.
     """
-    old = spark.conf.get(_TIMESTAMP_TYPE)
-    spark.conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
-    try:
-        yield
-    finally:
-        spark.conf.set(_TIMESTAMP_TYPE, old)
+    return setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
