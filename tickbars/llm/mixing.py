@@ -10,7 +10,7 @@ target is reached.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickbars.llm.storage import stored, table
+from tickbars.llm.storage import ROW, stored, table, with_row
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Ranks are searched in two levels of this many bins each.
@@ -139,6 +139,6 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: the rows of `docs` it takes, each with its number of `copies` (an own column of that name goes)."""
-    taken = pareto_mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("mix_copies"))
-    joined = docs.drop("copies", "mix_id", "mix_copies").join(taken.withColumnRenamed("doc_id", "mix_id"), F.col("doc_id").eqNullSafe(F.col("mix_id")))
-    return joined.drop("mix_id").withColumnRenamed("mix_copies", "copies")
+    rows = with_row(docs.drop("copies"))
+    taken = pareto_mix(rows, id_col=ROW).where("copies > 0").groupBy(ROW).agg(F.max("copies").alias("copies"))
+    return rows.join(taken, ROW).drop(ROW)

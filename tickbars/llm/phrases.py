@@ -9,7 +9,7 @@ phrase; only the places that survive are compared word by word.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickbars.llm.storage import stored, table
+from tickbars.llm.storage import ROW, stored, table, with_row
 
 #: All ASCII characters but letters and digits; anything else belongs to a word.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -153,5 +153,6 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_of_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of `docs` without any benchmark passage, unchanged."""
-    hit = benchmark_matches(docs, items).where("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    rows = with_row(docs)
+    hit = benchmark_matches(rows, items, id_col=ROW).where("n_hit > 0").select(ROW).distinct()
+    return rows.join(hit, ROW, "left_anti").select(*docs.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickbars.llm.components import connected_components, spanning_links
 from tickbars.llm.grouping import whole_groups
-from tickbars.llm.storage import stored, table
+from tickbars.llm.storage import ROW, stored, table, with_row
 
 BITS = 64
 SEED = 42
@@ -203,17 +203,16 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of `docs` whose id is the smallest of their near-duplicate group, each id once.
+    """One row of each near-duplicate group of `docs`: the one with the smallest id.
 
-    Rows without an id are kept only where their whole group has none.
+    A row without an id stays only where its whole group has none. Where ids
+    repeat they do not tell rows apart, and hashes of id and text take their place.
     """
     groups = stored(simhash_groups(docs, id_col, text_col), "document-groups")
-    others = groups.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col).distinct()
-    kept = docs.join(others, docs[id_col].eqNullSafe(others[id_col]), "left_anti")
-    repeated = stored(groups.groupBy(id_col).count().where("count > 1").select(id_col), "repeated-ids")
-    if repeated.isEmpty():
-        return kept
-    again = kept[id_col].eqNullSafe(repeated[id_col])
-    return kept.join(repeated, again, "left_anti").unionByName(
-        kept.join(repeated, again, "left_semi").dropDuplicates([id_col])
-    )
+    if groups.groupBy(id_col).count().where("count > 1").isEmpty():
+        others = groups.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col)
+        return docs.join(others, docs[id_col].eqNullSafe(others[id_col]), "left_anti")
+    rows = with_row(docs, id_col, text_col)
+    groups = simhash_groups(rows, ROW, text_col).join(rows.select(ROW, F.col(id_col).alias("id")).distinct(), ROW)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", ROW)).alias("first")).select(f"first.{ROW}")
+    return rows.join(first, ROW, "left_semi").dropDuplicates([ROW]).select(*docs.columns)

@@ -1,6 +1,7 @@
 """Intermediate tables of the text operators, kept in the cluster's shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickbars.session import work_path
 
@@ -19,3 +20,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+#: Column that tells rows apart by id and text, for tables whose ids may repeat or be missing.
+ROW = "row_of_id_and_text"
+
+
+def with_row(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`docs` with the column ROW; only rows with the same id and text share a value."""
+    return docs.withColumn(ROW, F.xxhash64(id_col, text_col))
