@@ -187,32 +187,31 @@ def reconcile(stored: DataFrame, computed: DataFrame, rel: float = 1e-9) -> Data
 
 
 def offset_summary(records: DataFrame) -> DataFrame:
-    """Per topic partition: records, offset range, missing offsets, time range, null values."""
-    per_offset = records.groupBy("partition", "offset").agg(
+    """Per topic partition: records, offset range, missing offsets, time range, null values.
+
+    Distinct offsets are the set bits of 64-bit maps. Offsets lie close
+    together in a task, so the shuffle carries a row per 64 records or so.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("offset", F.lit(64)).cast("int"))
+    per_map = records.groupBy("partition", F.shiftright("offset", 6).alias("_map")).agg(
         F.count(F.lit(1)).alias("_n"),
+        F.bit_or(bit).alias("_offsets"),
+        F.min("offset").alias("_low"),
+        F.max("offset").alias("_high"),
         F.min("timestamp").alias("_first"),
         F.max("timestamp").alias("_last"),
         _count_if(F.col("value").isNull()).alias("_nulls"),
     )
-    summary = per_offset.groupBy("partition").agg(
+    low, high = F.min("_low"), F.max("_high")
+    return per_map.groupBy("partition").agg(
         F.sum("_n").alias("records"),
-        F.min("offset").alias("min_offset"),
-        F.max("offset").alias("max_offset"),
-        F.count(F.lit(1)).alias("_distinct"),
+        low.alias("min_offset"),
+        high.alias("max_offset"),
+        (high - low + 1 - F.sum(F.bit_count("_offsets"))).alias("missing"),
         F.min("_first").alias("first_time"),
         F.max("_last").alias("last_time"),
         F.sum("_nulls").alias("null_values"),
     )
-    return summary.select(
-        "partition",
-        "records",
-        "min_offset",
-        "max_offset",
-        (F.col("max_offset") - F.col("min_offset") + 1 - F.col("_distinct")).alias("missing"),
-        "first_time",
-        "last_time",
-        "null_values",
-    )
 
 
 def arrival_delays(ticks: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.operators import frames as fr
 from tickbars.operators import quality as Q
+from tickbars.operators.inventory import field_inventory
 from tickbars.plans.bars import BARS_5S_SQL, bars_5s
 from tickbars.plans.decoding import FRAMES_SQL, TICKS_SQL
 from tickbars.sources.tables import read_table
@@ -23,6 +24,11 @@ def duplicate_frames(spark: SparkSession, folder: str) -> DataFrame:
     return Q.duplicate_values(read_table(spark, folder, "topic_records"))
 
 
+def feed_schema_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field and value type of the vendor's messages, with how often and since when it is sent."""
+    return field_inventory(read_table(spark, folder, "feed_messages"))
+
+
 def bars_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of 5-second windows without a trade inside each symbol's trading hours."""
     return Q.trading_gaps(_ticks(spark, folder))
@@ -113,6 +119,19 @@ SELECT d.first_partition, d.first_offset, d.copies,
 FROM d JOIN ({FRAMES_SQL}) f ON f.partition = d.first_partition AND f."offset" = d.first_offset
 """
 
+FEED_SCHEMA_INVENTORY_SQL = r"""
+WITH v AS (
+  SELECT m.msg_id, m.recv_time, t.type, replace(regexp_replace(t.fullkey[3:], '\[[0-9]+\]', '[]', 'g'), '"', '') AS path
+  FROM (SELECT * FROM feed_messages WHERE CASE WHEN json_valid(message) THEN json_type(message) = 'OBJECT' END) m, json_tree(m.message) t
+  WHERE t.fullkey <> '$'
+)
+SELECT path, CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'UBIGINT' THEN 'integer' WHEN 'BIGINT' THEN 'integer'
+                       WHEN 'DOUBLE' THEN 'decimal' ELSE lower(type) END AS json_type,
+  count(*) AS occurrences, count(DISTINCT msg_id) AS messages,
+  timezone('UTC', min(recv_time)) AS first_seen, timezone('UTC', max(recv_time)) AS last_seen
+FROM v GROUP BY ALL
+"""
+
 UNKNOWN_SYMBOLS_SQL = f"""
 SELECT symbol, count(*) AS ticks, CAST(sum(volume) AS BIGINT) AS total_volume,
   min(event_time) AS first_time, max(event_time) AS last_time

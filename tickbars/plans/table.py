@@ -5,10 +5,10 @@ path, or a new folder under the session's shared checkpoint folder, and
 returns the table's bar rows.
 """
 
+import contextlib
 import datetime as dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -20,7 +20,7 @@ from tickbars.operators import frames as fr
 from tickbars.operators.bars import aggregate_bars, rollup_bars
 from tickbars.operators.symbols import company_lookup
 from tickbars.plans.bars import BARS_5S_SQL, BARS_ROLLUP_1M_SQL, bars_sql, LISTED_TICKS_SQL
-from tickbars.session import micros_timestamps, work_path
+from tickbars.session import micros_timestamps, remove_made, work_path
 from tickbars.sources.bar_table import BarTable
 from tickbars.sources.named_table import NamedBarTable
 from tickbars.sources.tables import read_table
@@ -41,7 +41,7 @@ def split_topic(records: DataFrame) -> DataFrame:
     """Topic records parsed once, kept with what ticks and the quarantine need.
 
     The raw bytes stay only on rejected records and the trades only on data
-    records, so persisting this keeps little more than the decoded trades.
+    records, so storing this keeps little more than the decoded trades.
     """
     parsed = fr.parse_records(records)
     status = F.col(fr.STATUS)
@@ -56,6 +56,23 @@ def split_topic(records: DataFrame) -> DataFrame:
     )
 
 
+@contextlib.contextmanager
+def landed_topic(spark: SparkSession, folder: str, root: str):
+    """The split topic, stored under `root` for the duration of the block.
+
+    Several outputs then start from files that every executor can read, so a
+    lost executor costs no second parse.
+    """
+    path = f"{root}/parsed-{uuid.uuid4().hex[:12]}"
+    parsed = split_topic(read_table(spark, folder, "topic_records"))
+    try:
+        with micros_timestamps(spark):
+            parsed.write.parquet(path)
+        yield spark.read.schema(parsed.schema).parquet(path)
+    finally:
+        remove_made(spark, path)
+
+
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Rejected records with value text and reason."""
     rejected = parsed.where(F.col(fr.STATUS) == F.lit(fx.REJECTED))
@@ -72,20 +89,17 @@ def ticks_from(parsed: DataFrame, directory: DataFrame, *extra: str) -> DataFram
 def trades_to_bars(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Rebuild 5-second bars from the whole topic and merge them into the stored bar table.
 
-    The topic is parsed once (persisted for the two outputs): rejected
-    records go to a quarantine folder beside the table, the bars of all data
-    frames are merged into the table by (symbol, trade_time).
+    The topic is parsed once for two outputs: rejected records go to a
+    quarantine folder beside the table, the bars of all data frames are merged
+    into the table by (symbol, trade_time).
     """
     root = path or work_path(spark, "trades-to-bars")
     table = BarTable(spark, f"{root}/bars")
     table.load(read_table(spark, folder, "bar_history"))
-    parsed = split_topic(read_table(spark, folder, "topic_records")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with landed_topic(spark, folder, root) as parsed:
         quarantine(parsed).write.mode("errorifexists").parquet(f"{root}/quarantine")
         bars = aggregate_bars(ticks_from(parsed, read_table(spark, folder, "symbol_directory")))
         table.merge(bars, check_keys=False)
-    finally:
-        parsed.unpersist()
     return table.bars()
 
 
@@ -183,22 +197,17 @@ def tick_landing_table(spark: SparkSession, folder: str, path: str | None = None
 
 
 def land_ticks(spark: SparkSession, folder: str, root: str) -> None:
-    parsed = split_topic(read_table(spark, folder, "topic_records")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    """Write the topic's ticks by event date under `root`, and its rejected records beside them.
+
+    Rebalancing on the date gives files of an even size: small dates share a
+    task and a large one is split over many.
+    """
+    with landed_topic(spark, folder, root) as parsed:
         quarantine(parsed).write.mode("errorifexists").parquet(f"{root}/quarantine")
         ticks = ticks_from(parsed, read_table(spark, folder, "symbol_directory"))
-        landed = ticks.withColumn("event_date", utc_date(F.col("event_time")))
-        # Hashing on the record key spreads a hot symbol's day over all
-        # tasks; each task writes a file per date it holds, sorted for reads.
+        landed = ticks.withColumn("event_date", utc_date(F.col("event_time"))).hint("rebalance", "event_date")
         with micros_timestamps(spark):
-            (
-                landed.repartition("partition", "offset")
-                .sortWithinPartitions("event_date", "symbol", "event_time")
-                .write.partitionBy("event_date")
-                .parquet(f"{root}/ticks")
-            )
-    finally:
-        parsed.unpersist()
+            landed.sortWithinPartitions("event_date", "symbol", "event_time").write.partitionBy("event_date").parquet(f"{root}/ticks")
 
 
 def bars_backfill_by_day(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
