@@ -5,6 +5,10 @@ texts stay coherent; persons of one family name share its surrogate, and a name
 found once is replaced wherever its text repeats it. Two entities never share one, and no surrogate is itself an
 entity of the corpus. Surrogates come from a keyed hash: without the key they
 cannot be recomputed from guessed originals.
+
+Names are found after a title. The corpus then tells given names: words that
+stand between titles and several family names. Two capitalised words that begin
+with a given name are a person too, without a title.
 """
 
 from functools import reduce
@@ -24,6 +28,12 @@ KINDS = {
     "number": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
     "person": rf"(?<!\p{{L}})(?:{TITLES['m']}|{TITLES['f']})\.? \p{{Lu}}\p{{L}}{{1,30}}+(?: \p{{Lu}}\p{{L}}{{1,30}}+)?",
 }
+#: Two capitalised words; the match is one letter long, so that overlapping pairs are all found.
+PAIR = r"(?<!\p{L})(?=(\p{Lu}\p{L}{1,30}+ \p{Lu}\p{L}{1,30}+))\p{Lu}"
+#: Different family names that a given name must stand before, after titles, to be known as one.
+FAMILIES = 2
+#: A plus sign and the calling code of a country or of North America.
+CALLING_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 DIGITS = ("card", "phone", "number")
 #: Given names by script and gender, and the syllables of family names.
@@ -46,12 +56,14 @@ def _pick(options: str, digest: Column, at: int) -> Column:
 
 
 def _digits(digest: Column, entity: Column, kind: Column) -> Column:
-    """As many digits as the entity has. Cards keep their first digit and get a valid check digit."""
+    """As many digits as the entity has. Cards keep their first digit and get a valid check digit, phones keep a calling code."""
     own = F.transform(F.sequence(F.lit(0), F.length(entity) - 1), lambda i: _number(digest, i * 5, 10))
-    body = F.concat(F.array(F.substring(entity, 1, 1).cast("int")), F.slice(own, 2, F.length(entity) - 2))
+    body = F.concat(F.array(F.substring(entity, 1, 1).try_cast("int")), F.slice(own, 2, F.length(entity) - 2))
     doubled = F.transform(F.reverse(body), lambda d, i: F.when(i % 2 == 0, F.when(d > 4, d * 2 - 9).otherwise(d * 2)).otherwise(d))
     check = (10 - F.aggregate(doubled, F.lit(0), lambda a, d: a + d) % 10) % 10
-    return F.array_join(F.when(kind == "card", F.concat(body, F.array(check))).otherwise(own), "")
+    code = F.regexp_extract(entity, CALLING_CODE, 0)
+    abroad = F.concat(code, F.array_join(F.slice(own, F.length(code) + 1, F.length(entity)), ""))
+    return F.when(kind == "card", F.array_join(F.concat(body, F.array(check)), "")).when(code != "", abroad).otherwise(F.array_join(own, ""))
 
 
 def _shaped(digest: Column, text: Column) -> Column:
@@ -106,7 +118,9 @@ def _entity(value: Column) -> tuple[Column, Column]:
     gender = F.when(F.regexp_like(value, F.lit(f"^(?:{TITLES['m']})[. ]")), "m").otherwise("f")
     script = F.when(F.regexp_like(value, F.lit(r"\p{IsCyrillic}$")), "cyrillic").otherwise("latin")
     name = F.lower(F.regexp_replace(value, r"^\p{L}+\.? ", ""))
-    return kind, F.when(kind.isin(*DIGITS), F.regexp_replace(value, "[^0-9]", "")).when(kind == "person", F.concat_ws(" ", gender, script, name)).otherwise(F.lower(value))
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    abroad = (kind == "phone") & F.startswith(value, F.lit("+"))
+    return kind, F.when(abroad, F.concat(F.lit("+"), digits)).when(kind.isin(*DIGITS), digits).when(kind == "person", F.concat_ws(" ", gender, script, name)).otherwise(F.lower(value))
 
 
 def assigned(entities: DataFrame, key: str) -> DataFrame:
@@ -128,22 +142,52 @@ def assigned(entities: DataFrame, key: str) -> DataFrame:
 
 def _replacement(value: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate in the spelling of the text it replaces: separators, title and capitals stay."""
-    gaps, digits = F.split(value, "[0-9]", -1), F.split(surrogate, "")
+    gaps, digits = F.split(value, "[0-9]", -1), F.split(F.ltrim(surrogate, F.lit("+")), "")
     spaced = F.array_join(F.zip_with(gaps, digits, lambda g, d: F.concat(g, F.coalesce(d, F.lit("")))), "")
     name = F.regexp_replace(value, r"^(\p{L}+\.? ).*$", "$1")
     named = F.concat(name, F.when(F.regexp_like(value, F.lit(r" \p{Lu}{2,}$")), F.upper(surrogate)).otherwise(surrogate))
     return F.when(kind.isin(*DIGITS), spaced).when(kind == "person", named).otherwise(surrogate)
 
 
+def untitled_names(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """(row, value, alone) for the pairs of words (row, pair) that begin with a given name, put after a title.
+
+    `values` holds the texts found after titles. `alone` tells whether the
+    second word is a family name there, so that it means the person by itself;
+    otherwise it may be an ordinary word, as nouns are capitalised in German.
+    """
+    part, title = F.split("value", " "), "|".join(TITLES.values())
+    titled = values.where(F.regexp_like("value", F.lit(f"^(?:{KINDS['person']})$"))).select(part[0].alias("title"), part[1].alias("given"), F.element_at(part, -1).alias("family"), (F.size(part) > 2).alias("full"))
+    given = titled.where("full").where(~F.regexp_like("given", F.lit(f"^(?:{title})$"))).groupBy("given").agg(
+        F.count_distinct("family").alias("families"), F.mode("title", True).alias("title")
+    )
+    given = stored(given.where(F.col("families") >= FAMILIES).select("given", "title"), "given-names")
+    families = stored(titled.select("family").distinct().withColumn("alone", F.lit(True)), "family-names")
+    words = F.split("pair", " ")
+    people = pairs.withColumn("given", words[0]).join(given, "given").withColumn("family", words[1]).join(families, "family", "left")
+    return people.select("row", F.concat_ws(" ", "title", "pair").alias("value"), F.coalesce("alone", F.lit(False)).alias("alone"))
+
+
 def with_surrogates(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id_col, text_col, n_replaced) for every row of `docs`, personal data replaced.
 
     Finds e-mail and network addresses, card, phone and identity numbers, and
-    names after a title, with their other mentions in the same text. Null texts stay null and texts without personal data
+    names, with their other mentions in the same text. Null texts stay null and texts without personal data
     stay as they are, with `n_replaced` 0. Repeated rows stay, with the same surrogates.
+    Rows are told apart by id and text, so ids may repeat or be null.
     """
-    docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    found = stored(docs.select("doc", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))).alias("value")).distinct(), "personal-data")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    read = stored(
+        docs.select(
+            F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"),
+            F.array_distinct(F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).alias("hits"),
+            F.array_distinct(F.regexp_extract_all(text, F.lit(PAIR), F.lit(1))).alias("word_pairs"),
+        ),
+        "texts-read",
+    )
+    found = read.select("row", F.explode("hits").alias("value")).withColumn("alone", F.lit(True))
+    untitled = untitled_names(read.select("row", F.explode("word_pairs").alias("pair")), found.select("value").distinct())
+    found = stored(found.unionByName(untitled).distinct(), "personal-data")
     kind, entity = _entity(F.col("value"))
     values = stored(found.select("value").distinct().select("value", kind.alias("kind"), entity.alias("entity")).where("kind is not null"), "personal-values")
     entities = values.select("kind", "entity").distinct()
@@ -152,26 +196,26 @@ def with_surrogates(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
     surrogates = single.where("kind <> 'person'").unionByName(full_names(people, single, key))
     made = values.join(surrogates, ["kind", "entity"]).select("value", "kind", _replacement(F.col("value"), F.col("kind"), F.col("surrogate")).alias("new"))
     bare = lambda c: F.regexp_replace(c, r"^\p{L}+\.? ", "")
-    pair = lambda old, new, name: F.struct(old.alias("value"), new.alias("new"), F.lit(name).alias("name"))
+    pair = lambda old, new, name, part=False: F.struct(old.alias("value"), new.alias("new"), F.lit(name).alias("name"), F.lit(part).alias("part"))
     whole = pair(F.col("value"), F.col("new"), False)
     old, new = F.split(bare("value"), " "), F.split(bare("new"), " ")
-    mentions = F.array(whole, pair(bare("value"), bare("new"), True), pair(old[0], new[0], True), pair(F.element_at(old, -1), F.element_at(new, -1), True))
+    mentions = F.array(whole, pair(bare("value"), bare("new"), True), pair(old[0], new[0], True, True), pair(F.element_at(old, -1), F.element_at(new, -1), True, True))
     made = stored(made.select("value", F.when(F.col("kind") == "person", mentions).otherwise(F.array(whole)).alias("pairs")), "replacements")
-    pairs = found.join(made, "value").select("doc", F.inline("pairs")).groupBy("doc", "value").agg(
+    pairs = found.join(made, "value").select("row", "alone", F.inline("pairs")).where("alone OR NOT part").groupBy("row", "value").agg(
         F.min_by("new", F.struct("name", "new")).alias("new"), F.bool_or("name").alias("name")  # a name can also be a title with another name
     )
     names = F.array_join(F.sort_array(F.collect_list(F.when(F.col("name"), F.col("value"))), asc=False), "|")  # longer names first
-    by_doc = stored(pairs.groupBy("doc").agg(F.map_from_entries(F.collect_list(F.struct("value", "new"))).alias("new"), names.alias("names")), "document-replacements")
+    by_row = stored(pairs.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("value", "new"))).alias("new"), names.alias("names")), "document-replacements")
     pattern = F.when(F.col("names") > "", F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), "names", F.lit(r")(?!\p{L})"))).otherwise(ANY)
     hits = F.regexp_extract_all("text", pattern, F.lit(0))
     put = F.zip_with(F.split("text", pattern, -1), hits, lambda gap, hit: F.concat(gap, F.coalesce(F.try_element_at("new", hit), hit, F.lit(""))))
-    holds = F.regexp_like(F.coalesce("text", F.lit("")), F.lit(ANY))  # texts without personal data need no join
-    changed = docs.where(holds).join(by_doc.withColumnRenamed("doc", "in_doc"), F.col("doc").eqNullSafe(F.col("in_doc")), "left").select(
+    holds = (F.size("hits") > 0) | (F.size("word_pairs") > 0)  # other texts need no join
+    changed = read.where(holds).select("doc", "text", "row").join(by_row, "row", "left").select(
         F.col("doc").alias(id_col),
         F.when(F.col("new").isNull(), F.col("text")).otherwise(F.array_join(put, "")).alias(text_col),
         F.when(F.col("new").isNull(), 0).otherwise(F.size(hits)).alias("n_replaced"),
     )
-    return docs.where(~holds).select(F.col("doc").alias(id_col), F.col("text").alias(text_col), F.lit(0).alias("n_replaced")).unionByName(changed)
+    return read.where(~holds).select(F.col("doc").alias(id_col), F.col("text").alias(text_col), F.lit(0).alias("n_replaced")).unionByName(changed)
 
 
 def document_surrogates(spark: SparkSession, folder: str, key: str = "example key, to be replaced") -> DataFrame:
