@@ -108,11 +108,12 @@ def random_cells(units: DataFrame, threshold: float, seed: int) -> DataFrame:
                 for tree in range(partitions):
                     planes = np.random.default_rng([seed, tree, dims]).normal(size=(dims, bits))
                     cell = (unit @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64)) if bits else np.zeros(len(some), np.int64)
-                    yield pd.DataFrame({"dims": some["dims"], "tree": tree, "cell": cell, "node": some["node"], "component": some["component"], "unit": some["unit"]})
+                    yield pd.DataFrame({"dims": some["dims"], "tree": tree, "cell": cell, "node": some["node"], "component": some["component"]})
 
-    placed = units.select("dims", "node", "component", "unit").mapInPandas(cells, "dims int, tree int, cell long, node long, component long, unit binary")
+    placed = units.select("dims", "node", "component", "unit").mapInPandas(cells, "dims int, tree int, cell long, node long, component long")
     keys = ["dims", "tree", "cell"]
-    return _best_in_groups(_split(stored(placed, "cells"), keys, 2 * CELL), [*keys, "part"])
+    members = _split(stored(placed, "cells"), keys, 2 * CELL).join(units.select("node", "unit"), "node")  # vectors come last, as they are large
+    return _best_in_groups(members, [*keys, "part"])
 
 
 def shortlists(edges: DataFrame) -> DataFrame:
