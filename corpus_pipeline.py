@@ -7,7 +7,8 @@ Each stage takes (spark, docs, folder) and returns the documents it leaves;
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.llm import mixing, phrases, quality, secrets, simhash
-from tickbars.llm.storage import stored, table
+from tickbars.llm.storage import table, temporary_tables
+from tickbars.session import remove_made, work_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,8 +46,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The training mix of a folder's documents; each stage's result is stored for the next."""
-    docs = table(spark, folder, "documents")
+    """The training mix of a folder's documents.
+
+    Each stage's result is stored for the next, and what it was made from is
+    deleted, so the shared folder holds the tables of one stage at a time.
+    """
+    docs, made = table(spark, folder, "documents"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = work_path(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            stage(spark, docs, folder).write.parquet(path)
+        if made:
+            remove_made(spark, made)
+        docs, made = spark.read.parquet(path), path
     return docs

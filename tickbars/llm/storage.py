@@ -1,9 +1,27 @@
 """Intermediate tables of the text operators, kept in the cluster's shared folder."""
 
+import contextlib
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.session import work_path
+from tickbars.session import remove_made, work_path
+
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary tables", default=None)
+
+
+@contextlib.contextmanager
+def temporary_tables(spark: SparkSession):
+    """Delete at the end of the block what `stored` wrote in it; results that read from there must be written by then."""
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in made:
+            remove_made(spark, path)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -14,6 +32,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     table's real size when it plans joins.
     """
     path = work_path(df.sparkSession, name)
+    if _temporary.get() is not None:
+        _temporary.get().append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
