@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.fixtures import DIRECTORY, FRAMES, T_MS, topic_rows, write_folder
 from tickbars import schemas
 from tickbars.operators import bars as B
+from tickbars.operators import frames
 from tickbars.plans import bars as PB
 from tickbars.plans import decoding, reports
 from tickbars.sources.bar_table import BarTable
@@ -23,6 +24,19 @@ def test_text_around_an_object_is_rejected(spark, tmp_path):
     assert got == [("rejected", "bad_json")] * 5 + [("data", None), ("control", None)]
 
 
+@pytest.mark.parametrize("status", ["data", "control", "rejected"])
+def test_frames_of_a_status_are_those_a_filter_keeps(spark, status):
+    # Made-up records: null, empty and broken texts, a missing type, and two records that come twice.
+    texts = [None, "", '{"type":"ping"}', '{"type":"ping"}', '{"data":[]}', '{"data":null}', '{"data":[null]}', *NOT_ONE_OBJECT, *FRAMES, FRAMES[0]]
+    records = spark.createDataFrame([(i % 3 or None, i // 2, None if t is None else t.encode()) for i, t in enumerate(texts)], "partition int, offset long, value binary")
+    parsed = frames.parse_records(records)
+    kept, filtered = frames.of_status(parsed, status), parsed.where(F.col("status") == status)
+    assert kept.columns == parsed.columns
+    rows = sorted(map(repr, kept.collect()))
+    assert rows == sorted(map(repr, filtered.collect())) and rows
+    assert frames.of_status(parsed.limit(0), status).count() == 0
+
+
 def test_a_table_in_parts_streams_whole(spark, tmp_path):
     whole = write_folder(spark, str(tmp_path / "a"), topic_rows(FRAMES), DIRECTORY)
     parts = write_folder(spark, str(tmp_path / "b"), None, DIRECTORY)
