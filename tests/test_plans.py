@@ -41,6 +41,12 @@ def test_json_is_parsed_once_per_record(spark, sf01):
     assert len(re.findall(r"jsonObjectKeys", plan)) == 1
 
 
+def test_enriched_envelopes_are_parsed_once_per_record(spark, sf01):
+    assert _plan(PD.envelope_enrich(spark, sf01)).count("from_json(StructField(type") == 1
+    # The check reads two fields of the decoded value, which Spark evaluates once.
+    assert _plan(PD.envelope_round_trip(spark, sf01)).count("from_json(StructField(type") == 3
+
+
 def test_single_lookup_pushes_the_symbol_filter_to_the_scan(spark, sf01):
     plan = _plan(PL.latest_bars(spark, sf01, "VLMX", 10))
     assert "EqualTo(symbol,VLMX)" in plan
