@@ -47,6 +47,29 @@ def test_matches_equal_brute_force(spark):
     assert sum(r.n_hit > 0 for r in out) > 8
 
 
+def test_rows_with_one_id_are_told_apart_by_their_text(spark):
+    passage = "one two three four five six seven eight nine ten"
+    # Made-up rows: repeated and missing ids, a repeated row, missing and empty texts.
+    data = [(1, f"so {passage}"), (1, f"so {passage}"), (1, "one ten"), (1, None), (None, passage), (None, "ten"), (None, None), (2, ""), (3, passage), (4, "or ten")]
+    items = [(7, passage), (None, passage), (None, "or ten")]
+    docs = spark.createDataFrame(data, "doc_id long, text string")
+    out = phrases.benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    near = {1: 1, None: 1, 3: 1, 4: 1}
+    expected = [(i, *_expected(t, items)[:2], ["7"] if passage in (t or "") else [], near.get(i, 0)) for i, t in data]
+    assert sorted(map(repr, [(r.doc_id, r.n_words, r.n_hit, r.item_ids, r.n_near) for r in out])) == sorted(map(repr, expected))
+    assert {r.n_hit for r in out if r.doc_id == 4} == {2}
+
+
+def test_only_texts_with_places_are_compared(spark, monkeypatch):
+    data, items = _data()
+    tables, store = {}, phrases.stored
+    monkeypatch.setattr(phrases, "stored", lambda df, name: tables.setdefault(name, store(df, name)))
+    out = phrases.benchmark_matches(documents(spark, data), spark.createDataFrame(items, "item_id long, text string"))
+    assert out.count() == len(data)
+    placed = tables["phrase-places"].where("gap = 0 and start > 0").select("doc").distinct().count()
+    assert 0 < tables["checked-documents"].count() == placed < len(data)
+
+
 def test_words_split_as_the_pattern_says(spark):
     out = documents(spark, [(i, t, None, None, None) for i, t in enumerate(ODD)])
     got = {r.doc_id: r.w for r in out.select("doc_id", phrases.plain(F.array_join(phrases.words(out.text), " ")).alias("w")).collect()}

op3_phrase_index: shuffle only the texts that hold candidate places

Symptom: searching benchmark passages shuffled more data than it read.
Evidence: 563 of 784 MB shuffled on 0.51 GB were the texts of all documents, joined to the few places that are compared word by word.
Fix: the ids of documents with such places choose the texts first; all other documents only pass on their number of words. Spark's size limit decides whether the ids are broadcast; past it and its Bloom filter, all texts are shuffled once, as before.
Effect: at 0.6 GB of input CPU 379 -> 379 s, shuffle 0.05 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 2.42 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2446 -> 2289 s, shuffle 7.43 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 18.24 -> 24.20 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 280 -> 279 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.73 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -107,32 +107,52 @@ def benchmark_matches(
     index = stored(_term_places(docs, needed), "positional-index")
     places = stored(phrase_places(index, rarest, slack), "phrase-places")
     exact = places.where("gap = 0 and start > 0").select("doc", "phrase", "start").distinct().join(phrases, "phrase")
-    near = places.groupBy("doc").agg(F.countDistinct("phrase").alias("n_near"))
     found = exact.groupBy("doc").agg(F.collect_list(F.struct("start", "n", "phrase", "phrase_text")).alias("places"))
-    found = stored(near.join(found, near["doc"].eqNullSafe(found["doc"]), "left").select(near["doc"].alias("in_doc"), "n_near", "places"), "candidates")
-    checked = (
-        docs.join(found, F.col("doc").eqNullSafe(F.col("in_doc")), "left")
-        .withColumn("w", words(F.col("text")))
-        .select(
-            "doc", "n_near", F.size("w").cast("long").alias("n_words"),
-            F.filter("places", lambda p: plain(F.array_join(F.slice("w", p["start"], p["n"]), " ")) == p["phrase_text"]).alias("hits"),
-        )
-        .select(
-            F.monotonically_increasing_id().alias("row"), "doc", "n_near", "n_words",
-            _covered(F.transform("hits", lambda p: F.struct(p["start"].alias("start"), (p["start"] + p["n"]).alias("end")))).alias("n_hit"),
-            F.array_distinct(F.transform("hits", lambda p: p["phrase"])).alias("phrases"),
-        )
+    counts = stored(
+        places.groupBy(F.col("doc").alias("in_doc")).agg(F.countDistinct("phrase").alias("n_near"), F.count_if(F.expr("gap = 0 and start > 0")).alias("n_exact")),
+        "candidates",
     )
-    checked = stored(checked, "checked-documents")
+    # Chosen by id first, so that texts without places are never shuffled while the ids are few.
+    candidates = docs.join(counts.where("n_exact > 0"), F.col("doc").eqNullSafe(F.col("in_doc")), "left_semi")
+    checked = stored(_checked(candidates, found), "checked-documents")
     named = (
         checked.select("row", F.explode("phrases").alias("phrase")).join(holders, "phrase")
         .groupBy("row").agg(F.sort_array(F.collect_set(F.col("item").cast("string"))).alias("item_ids"))
     )
+    hits = checked.join(named, "row", "left").select(F.col("doc").alias("hit_doc"), F.col("version").alias("hit_version"), "n_hit", "item_ids")
     ids = F.coalesce("item_ids", F.array().cast("array<string>"))
-    return checked.join(named, "row", "left").select(
-        F.col("doc").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.size(ids).cast("long").alias("n_items"), ids.alias("item_ids"), F.coalesce("n_near", F.lit(0)).alias("n_near"),
+    return (
+        docs.select("doc", _version(), F.size(words(F.col("text"))).cast("long").alias("n_words"))
+        .join(counts.select("in_doc", "n_near"), F.col("doc").eqNullSafe(F.col("in_doc")), "left")
+        .join(hits, F.col("doc").eqNullSafe(F.col("hit_doc")) & (F.col("version") == F.col("hit_version")), "left")
+        .select(
+            F.col("doc").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+            F.size(ids).cast("long").alias("n_items"), ids.alias("item_ids"), F.coalesce("n_near", F.lit(0)).alias("n_near"),
+        )
+    )
+
+
+def _version() -> Column:
+    """Tells rows with one id apart by their text."""
+    return F.xxhash64("text").alias("version")
+
+
+def _checked(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """(row, doc, version, n_words, n_hit, phrases) for each text of `docs`, its words compared with its places in `found`."""
+    found = found.withColumnRenamed("doc", "in_doc")
+    compared = (
+        docs.join(found, F.col("doc").eqNullSafe(F.col("in_doc")))
+        .withColumn("w", words(F.col("text")))
+        .select(  # without n_words, Spark would split the text anew for each place
+            "doc", _version(), F.size("w").alias("n_words"),
+            F.filter("places", lambda p: plain(F.array_join(F.slice("w", p["start"], p["n"]), " ")) == p["phrase_text"]).alias("hits"),
+        )
     )
+    return compared.select(
+        "doc", "version", "n_words",
+        _covered(F.transform("hits", lambda p: F.struct(p["start"].alias("start"), (p["start"] + p["n"]).alias("end")))).alias("n_hit"),
+        F.array_distinct(F.transform("hits", lambda p: p["phrase"])).alias("phrases"),
+    ).dropDuplicates(["doc", "version"]).withColumn("row", F.monotonically_increasing_id())
 
 
 def _covered(spans: Column) -> Column:
